@@ -1,0 +1,27 @@
+"""Joins against dimension tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Broadcast ``dimension`` when a count proves it small; else a shuffle join.
+
+    Beyond the limit the join is left to the planner: a sort-merge join whose skewed
+    partitions (a hot key) AQE splits at run time.
+    """
+    rows = dimension.count()
+    if rows <= row_limit:
+        return facts.join(F.broadcast(dimension), on, how)
+    return facts.join(dimension, on, how)
