@@ -3,15 +3,14 @@
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here the rows are
 range-partitioned on the sort key (Spark samples the key, so a hot value does not stay in
 one partition when the key is unique), sorted within each partition, numbered locally, and
-shifted by the row counts of the partitions before them. Only those counts, one row per
-partition, pass through a small broadcast.
+shifted by the row counts of the partitions before them (one number per partition).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import cut_lineage
@@ -34,14 +33,13 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
         .withColumn("_part", F.spark_partition_id())
     )
     numbered = cut_lineage(numbered)
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition: a bounded table, so the window and the broadcast are cheap.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)) + 1).cast("long"))
-        .drop("_mid", "_part", "_offset")
-    )
+    # One count per partition: a list bounded by the partition count, as zipWithIndex uses.
+    counts = dict(numbered.groupBy("_part").count().collect())
+    offsets, running = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col("_part") + 1)
+    return numbered.withColumn(
+        name, (offset + F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)) + 1).cast("long")
+    ).drop("_mid", "_part")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.ranking import global_position
 from tidemark.functions.expressions import is_finite, round2_half_even, round_cents_half_up
 from tidemark.operators.joins import join_dimension
 from tidemark.operators.scorecard import ADVANCE_RATES, CREDIT_ACTIONS
@@ -138,10 +139,9 @@ def ranked_scores(records: DataFrame, key: str = "score", direction: str = "desc
         # Binary order of UTF-8 text is the order of its code points.
         column = F.lower(column)
     ordered = column.asc() if direction == "asc" else column.desc()
-    # At most one row per company: the window runs over a company-sized table.
-    w = Window.orderBy(ordered, F.col("company_id").asc())
-    return records.select(
-        F.row_number().over(w).alias("position"),
+    ranked = global_position(records, [ordered, F.col("company_id").asc()])
+    return ranked.select(
+        F.col("position").cast("int").alias("position"),
         "company_id",
         "company_name",
         "capital_ready_score",

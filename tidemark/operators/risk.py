@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import clip, nan_to_null
@@ -65,15 +65,13 @@ class SplitBounds:
 
 def split_bounds(trainable: DataFrame) -> SplitBounds:
     """Cut-off weeks: zero-based positions floor(0.70 n) and floor(0.85 n) of the n weeks."""
-    weeks = trainable.select("week_start").distinct()
-    n = weeks.count()
+    # One value per calendar week: a list bounded by the length of the panel.
+    weeks = sorted(r.week_start for r in trainable.select("week_start").distinct().collect())
+    n = len(weeks)
     if n < MIN_WEEKS:
         raise ValueError(f"time split needs at least {MIN_WEEKS} distinct weeks, found {n}")
     i, j = int(math.floor(n * TRAIN_SHARE)), int(math.floor(n * VALIDATION_SHARE))
-    # One row per distinct week: a window over a table bounded by the calendar.
-    pos = weeks.select("week_start", (F.row_number().over(Window.orderBy("week_start")) - 1).alias("i"))
-    cut = {r.i: r.week_start for r in pos.where(F.col("i").isin(i, j)).collect()}
-    return SplitBounds(n, cut[i], cut[j])
+    return SplitBounds(n, weeks[i], weeks[j])
 
 
 def split_column(bounds: SplitBounds) -> Column:

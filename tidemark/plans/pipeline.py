@@ -17,6 +17,7 @@ from tidemark.operators import scorecard as S
 from tidemark.operators import signals as G
 from tidemark.operators.financials import FinancialStage
 from tidemark.operators.panel import scoring_panel
+from tidemark.session import cut_lineage
 from tidemark.sources import tables as io
 
 TABLES = [
@@ -124,6 +125,15 @@ class ScoringPipeline:
         """Scored panel with every forward change, ratio, availability flag and label."""
         return L.with_labels(self.scored_panel)
 
+    @cached_property
+    def materialized_panel(self) -> DataFrame:
+        """The labelled panel written once to the shared checkpoint folder.
+
+        Model fitting scans the panel many times; it has one row per company and week, so
+        writing it is cheap and every later scan skips the raw lines and events.
+        """
+        return cut_lineage(self.labelled_panel)
+
     @cached_property
     def latest_week(self):
         """The global latest panel week, as a scalar subquery column."""

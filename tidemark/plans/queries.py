@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.ranking import global_position
 from tidemark.operators import evaluation as E
 from tidemark.operators import financials as FN
 from tidemark.operators import labels as L
@@ -97,12 +98,9 @@ def latest_mrr_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which companies have the highest MRR in the latest week, and how fast is it changing?"""
     p = _pipe(spark, data_dir)
     latest = p.financial_panel.where(F.col("week_start") == p.latest_week)
-    # The latest week holds one row per company: this ordering is over a company-sized table.
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("mrr").desc(), F.col("company_id").asc())
-    return latest.select(
-        F.row_number().over(w).cast("int").alias("position"),
+    ranked = global_position(latest, [F.col("mrr").desc(), F.col("company_id").asc()])
+    return ranked.select(
+        F.col("position").cast("int").alias("position"),
         "company_id",
         "week_start",
         "mrr",
@@ -381,7 +379,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # models and evaluation ---------------------------------------------------------------------
 def _trainable_with_split(p: ScoringPipeline, horizon: int = L.TRAIN_HORIZON):
-    rows = L.trainable_rows(p.labelled_panel, horizon)
+    rows = L.trainable_rows(p.materialized_panel, horizon)
     bounds = R.split_bounds(rows)
     return rows.withColumn("split", R.split_column(bounds)), bounds
 
@@ -446,7 +444,7 @@ def _predicted_panel(p: ScoringPipeline, horizon: int = L.TRAIN_HORIZON, column:
     label = f"bad_outcome_{horizon}w"
     train = prep.transform(rows.where(F.col("split") == "train"), [*KEY, label])
     fit = R.fit_logistic(train, prep, label)
-    scored = p.labelled_panel.withColumn(column, R.probability_expr(prep, fit))
+    scored = p.materialized_panel.withColumn(column, R.probability_expr(prep, fit))
     return scored, rows, prep, fit, bounds
 
 
@@ -476,7 +474,8 @@ def blended_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_horizon_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _pipe(spark, data_dir)
-    latest = p.labelled_panel.where(F.col("week_start") == p.latest_week)
+    panel = p.materialized_panel
+    latest = panel.where(F.col("week_start") == panel.select(F.max("week_start")).scalar())
     cols = []
     for h in L.HORIZONS:
         rows, prep, _ = _fitted(p, h)
