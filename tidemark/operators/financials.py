@@ -120,12 +120,13 @@ def week_bucket(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_revenue(revenue: DataFrame) -> DataFrame:
+def customer_revenue(partials: DataFrame) -> DataFrame:
     """Lifetime gross revenue per customer and its rank (descending, ties by id as text).
 
-    The rank is computed without a single-partition window (see ``global_position``).
+    Summed from invoice partials (already reduced from lines). The rank is computed without
+    a single-partition window (see ``global_position``).
     """
-    totals = revenue.groupBy("customer_id").agg(F.sum("gross_line_revenue_exact").alias("gross_exact"))
+    totals = partials.groupBy("customer_id").agg(F.sum("gross_exact").alias("gross_exact"))
     ranked = global_position(totals, [F.col("gross_exact").desc(), F.col("customer_id").asc()], "revenue_rank")
     return ranked.select(
         "customer_id",
@@ -262,19 +263,31 @@ def with_financial_features(panel: DataFrame) -> DataFrame:
 
 
 class FinancialStage:
-    """Shared intermediate frames of the financial stage for one set of invoice lines."""
+    """The financial stage from invoice partials (additive sums per customer, week, invoice).
 
-    def __init__(self, lines: DataFrame, company_count: int = COMPANY_COUNT):
-        self.lines = lines
-        self.clean = clean_transactions(lines)
-        self.revenue = line_revenue(self.clean)
-        self._customers: DataFrame | None = None
+    Built from lines with ``from_lines``; incremental jobs build it from stored partials, so
+    company assignment and the panel never need the raw lines again.
+    """
+
+    def __init__(self, partials: DataFrame, company_count: int = COMPANY_COUNT):
+        self.partials = partials
         self.company_count = company_count
+        self._customers: DataFrame | None = None
+        self.clean: DataFrame | None = None
+        self.revenue: DataFrame | None = None
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, company_count: int = COMPANY_COUNT) -> "FinancialStage":
+        clean = clean_transactions(lines)
+        revenue = line_revenue(clean)
+        stage = cls(invoice_partials(revenue), company_count)
+        stage.clean, stage.revenue = clean, revenue
+        return stage
 
     @property
     def customers(self) -> DataFrame:
         if self._customers is None:
-            self._customers = customer_revenue(self.revenue)
+            self._customers = customer_revenue(self.partials)
         return self._customers
 
     @property
@@ -283,12 +296,23 @@ class FinancialStage:
 
     @property
     def weekly(self) -> DataFrame:
-        return weekly_from_partials(invoice_partials(self.revenue), self.assignment)
+        return weekly_from_partials(self.partials, self.assignment)
 
     @property
     def grid(self) -> DataFrame:
-        return dense_grid(self.assignment.select("company_id").distinct(), self.revenue)
+        return dense_grid(self.assignment.select("company_id").distinct(), self.partials)
 
     @property
     def panel(self) -> DataFrame:
         return with_financial_features(dense_panel(self.weekly, self.grid))
+
+
+def combine_invoice_partials(partials: DataFrame) -> DataFrame:
+    """Partials of several batches summed back to one row per (customer, week, invoice)."""
+    return partials.groupBy("customer_id", "week_start", "invoice_no").agg(
+        F.sum("gross_exact").alias("gross_exact"),
+        F.sum("net_exact").alias("net_exact"),
+        F.sum("cancel_exact").alias("cancel_exact"),
+        F.sum("cancellation_count").alias("cancellation_count"),
+        F.sum("units_sold").alias("units_sold"),
+    )

@@ -153,7 +153,7 @@ def user_week_partials(classified: DataFrame) -> DataFrame:
     dur = F.col("duration_seconds")
     usable = dur.isNotNull() & ~F.isnan(dur) & F.col("duration_property").isin(*DURATION_COLUMNS)
     end_usable = usable & F.col("is_session_end")
-    return classified.groupBy("company_id", "week_start", "user_id", "champion_min_sessions", "duration_property").agg(
+    return classified.groupBy(*USER_PARTIAL_KEYS).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if("is_session_start").alias("session_starts"),
         F.count_if("is_accepted").alias("accepted"),
@@ -166,6 +166,29 @@ def user_week_partials(classified: DataFrame) -> DataFrame:
     )
 
 
+USER_PARTIAL_KEYS = ["company_id", "week_start", "user_id", "champion_min_sessions", "duration_property"]
+USER_PARTIAL_MEASURES = [
+    "events",
+    "session_starts",
+    "accepted",
+    "rejected",
+    "session_ends",
+    "end_duration_sum",
+    "end_duration_n",
+    "all_duration_sum",
+    "all_duration_n",
+]
+
+
+def combine_user_partials(partials: DataFrame) -> DataFrame:
+    """Partials of several batches summed back to one row per (company, week, user)."""
+    return partials.groupBy(*USER_PARTIAL_KEYS).agg(*[F.sum(m).alias(m) for m in USER_PARTIAL_MEASURES])
+
+
+def signals_from_user_partials(partials: DataFrame, global_end_rule: bool = False) -> DataFrame:
+    return signal_fields(with_duration_change(weekly_from_user_partials(partials, global_end_rule)))
+
+
 def weekly_from_user_partials(partials: DataFrame, global_end_rule: bool = False) -> DataFrame:
     """Weekly counts, champion rate and mean duration from (company, week, user) partials.
 

@@ -89,7 +89,7 @@ class ScoringPipeline:
     # stages -----------------------------------------------------------------------------
     @cached_property
     def financial(self) -> FinancialStage:
-        return FinancialStage(self.invoice_lines, self.company_count)
+        return FinancialStage.from_lines(self.invoice_lines, self.company_count)
 
     @cached_property
     def financial_panel(self) -> DataFrame:

@@ -506,3 +506,41 @@ def rule_score_average_precision(spark: SparkSession, data_dir: str) -> DataFram
 def rule_split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = E.split_metrics(_rule_rows(_pipe(spark, data_dir)))
     return io.write_json_report(metrics, output_path(spark, "reports", "rule_split_metrics"))
+
+
+# whole jobs -----------------------------------------------------------------------------------
+def build_scoring_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.plans import jobs
+
+    return jobs.build_scoring_panel(
+        spark, _pipe(spark, data_dir), output_path(spark, "tables", "scoring_panel"), output_path(spark, "reports", "dataset_profile")
+    )
+
+
+def train_and_publish_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.plans import jobs
+
+    panel_path = output_path(spark, "tables", "scoring_panel")
+    jobs.build_scoring_panel(spark, _pipe(spark, data_dir), panel_path, output_path(spark, "reports", "dataset_profile"))
+    return jobs.train_and_publish_scores(
+        spark,
+        panel_path,
+        output_path(spark, "tables", "published_scores"),
+        output_path(spark, "reports", "model_metrics"),
+        output_path(spark, "models", "risk_8w"),
+    )
+
+
+# streams --------------------------------------------------------------------------------------
+def invoice_stream_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.streaming import jobs as streams
+
+    p = _pipe(spark, data_dir)
+    return streams.invoice_stream_financials(spark, p.inputs.invoice_lines, output_path(spark, "streams"))
+
+
+def events_stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.streaming import jobs as streams
+
+    p = _pipe(spark, data_dir)
+    return streams.events_stream_signals(spark, p.inputs.product_events, p.inputs.event_mappings, output_path(spark, "streams"))
