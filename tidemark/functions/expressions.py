@@ -11,9 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is summed as an exact decimal: whole units times a two-decimal price.
-QUANTITY_DECIMAL = "decimal(20,0)"
-PRICE_DECIMAL = "decimal(18,2)"
 
 
 def col(c: str | Column) -> Column:
@@ -84,9 +81,18 @@ def bucket_score(
     return expr.otherwise(F.lit(float(default)))
 
 
-def exact_money(quantity: str | Column, price: str | Column) -> Column:
-    """Quantity times price as an exact decimal."""
-    return col(quantity).cast(QUANTITY_DECIMAL) * col(price).cast(PRICE_DECIMAL)
+def money_cents(quantity: str | Column, price: str | Column) -> Column:
+    """Quantity times a two-decimal price, exactly, as whole cents (a 64-bit integer).
+
+    Integer cents keep every sum exact and stay on the fast primitive path of codegen;
+    ANSI mode turns an overflow into an error instead of a wrong value.
+    """
+    return col(quantity).cast("long") * F.round(col(price) * F.lit(100.0)).cast("long")
+
+
+def cents_to_amount(cents: str | Column) -> Column:
+    """Cents as a double amount: the nearest double to the exact decimal value."""
+    return col(cents).cast("double") / F.lit(100.0)
 
 
 def week_start(ts: str | Column) -> Column:

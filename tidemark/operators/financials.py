@@ -2,7 +2,7 @@
 
 Plan shape: lines are pre-aggregated to (customer, week, invoice) before the only join with
 a customer-sized table, so the join and every later shuffle move partial sums, not lines.
-Money is summed as exact decimals and cast to double at the end. The panel is one row per
+Money is summed exactly as integer cents and turned into double amounts at the end. The panel is one row per
 company and week; its windows partition by company.
 """
 
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import clip, div0, exact_money, relative_change, week_start
+from tidemark.functions.expressions import cents_to_amount, clip, div0, money_cents, relative_change, week_start
 from tidemark.functions.ranking import global_position
 from tidemark.operators.joins import join_dimension
+from tidemark.session import cut_lineage
 
 COMPANY_COUNT = 80
 MRR_WEEKS_PER_MONTH = 4.345
@@ -65,8 +66,8 @@ def invoice_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def line_revenue(clean: DataFrame) -> DataFrame:
-    """Revenue fields and week per clean line. ``*_exact`` columns are decimals for sums."""
-    amount = exact_money("quantity", "unit_price")
+    """Revenue fields and week per clean line. ``*_cents`` columns are exact integer cents."""
+    amount = money_cents("quantity", "unit_price")
     is_cancel = (F.col("quantity") < 0) | F.col("invoice_no").startswith("C")
     return (
         clean.select(
@@ -75,21 +76,21 @@ def line_revenue(clean: DataFrame) -> DataFrame:
             "invoice_date",
             "quantity",
             "unit_price",
-            amount.alias("line_revenue_exact"),
+            amount.alias("line_revenue_cents"),
             is_cancel.alias("is_cancellation"),
             week_start("invoice_date").alias("week_start"),
         )
         .withColumn(
-            "gross_line_revenue_exact",
-            F.when(F.col("line_revenue_exact") > 0, F.col("line_revenue_exact")).otherwise(F.lit(0).cast("decimal(38,2)")),
+            "gross_line_revenue_cents",
+            F.when(F.col("line_revenue_cents") > 0, F.col("line_revenue_cents")).otherwise(F.lit(0).cast("long")),
         )
         .withColumn(
-            "cancellation_line_amount_exact",
-            F.when(F.col("is_cancellation"), F.abs("line_revenue_exact")).otherwise(F.lit(0).cast("decimal(38,2)")),
+            "cancellation_line_amount_cents",
+            F.when(F.col("is_cancellation"), F.abs("line_revenue_cents")).otherwise(F.lit(0).cast("long")),
         )
-        .withColumn("line_revenue", F.col("line_revenue_exact").cast("double"))
-        .withColumn("gross_line_revenue", F.col("gross_line_revenue_exact").cast("double"))
-        .withColumn("cancellation_line_amount", F.col("cancellation_line_amount_exact").cast("double"))
+        .withColumn("line_revenue", cents_to_amount("line_revenue_cents"))
+        .withColumn("gross_line_revenue", cents_to_amount("gross_line_revenue_cents"))
+        .withColumn("cancellation_line_amount", cents_to_amount("cancellation_line_amount_cents"))
     )
 
 
@@ -126,11 +127,11 @@ def customer_revenue(partials: DataFrame) -> DataFrame:
     Summed from invoice partials (already reduced from lines). The rank is computed without
     a single-partition window (see ``global_position``).
     """
-    totals = partials.groupBy("customer_id").agg(F.sum("gross_exact").alias("gross_exact"))
-    ranked = global_position(totals, [F.col("gross_exact").desc(), F.col("customer_id").asc()], "revenue_rank")
+    totals = partials.groupBy("customer_id").agg(F.sum("gross_cents").alias("gross_cents"))
+    ranked = global_position(totals, [F.col("gross_cents").desc(), F.col("customer_id").asc()], "revenue_rank")
     return ranked.select(
         "customer_id",
-        F.col("gross_exact").cast("double").alias("gross_revenue"),
+        cents_to_amount("gross_cents").alias("gross_revenue"),
         "revenue_rank",
     )
 
@@ -154,9 +155,9 @@ def assign_companies(customers: DataFrame, company_count: int = COMPANY_COUNT) -
 def invoice_partials(revenue: DataFrame) -> DataFrame:
     """Lines summed to (customer, week, invoice): the grain that is joined to companies."""
     return revenue.groupBy("customer_id", "week_start", "invoice_no").agg(
-        F.sum("gross_line_revenue_exact").alias("gross_exact"),
-        F.sum("line_revenue_exact").alias("net_exact"),
-        F.sum("cancellation_line_amount_exact").alias("cancel_exact"),
+        F.sum("gross_line_revenue_cents").alias("gross_cents"),
+        F.sum("line_revenue_cents").alias("net_cents"),
+        F.sum("cancellation_line_amount_cents").alias("cancel_cents"),
         F.count_if("is_cancellation").alias("cancellation_count"),
         F.sum("quantity").alias("units_sold"),
     )
@@ -166,20 +167,20 @@ def weekly_from_partials(partials: DataFrame, assignment: DataFrame) -> DataFram
     """Per (company, week) measures from invoice partials and a customer-to-company table."""
     tagged = join_dimension(partials, assignment.select("customer_id", "company_id"), "customer_id")
     per_customer = tagged.groupBy("company_id", "week_start", "customer_id").agg(
-        F.sum("gross_exact").alias("gross_exact"),
-        F.sum("net_exact").alias("net_exact"),
-        F.sum("cancel_exact").alias("cancel_exact"),
+        F.sum("gross_cents").alias("gross_cents"),
+        F.sum("net_cents").alias("net_cents"),
+        F.sum("cancel_cents").alias("cancel_cents"),
         F.sum("cancellation_count").alias("cancellation_count"),
         F.sum("units_sold").alias("units_sold"),
     )
     per_week = per_customer.groupBy("company_id", "week_start").agg(
-        F.sum("gross_exact").alias("gross_exact"),
-        F.sum("net_exact").alias("net_exact"),
-        F.sum("cancel_exact").alias("cancel_exact"),
+        F.sum("gross_cents").alias("gross_cents"),
+        F.sum("net_cents").alias("net_cents"),
+        F.sum("cancel_cents").alias("cancel_cents"),
         F.sum("cancellation_count").alias("cancellation_count"),
         F.count(F.lit(1)).alias("active_customers"),
         F.sum("units_sold").alias("units_sold"),
-        F.max("gross_exact").alias("top_exact"),
+        F.max("gross_cents").alias("top_cents"),
     )
     invoices = (
         tagged.groupBy("company_id", "week_start", "invoice_no")
@@ -190,16 +191,16 @@ def weekly_from_partials(partials: DataFrame, assignment: DataFrame) -> DataFram
     return per_week.join(invoices, ["company_id", "week_start"]).select(
         "company_id",
         "week_start",
-        F.col("gross_exact").cast("double").alias("gross_revenue"),
-        F.col("net_exact").cast("double").alias("net_revenue"),
-        F.col("cancel_exact").cast("double").alias("cancellation_amount"),
+        cents_to_amount("gross_cents").alias("gross_revenue"),
+        cents_to_amount("net_cents").alias("net_revenue"),
+        cents_to_amount("cancel_cents").alias("cancellation_amount"),
         F.col("invoice_count").cast("long"),
         F.col("cancellation_count").cast("long"),
         F.col("active_customers").cast("long"),
         F.col("units_sold").cast("long"),
-        F.col("top_exact").cast("double").alias("top_customer_revenue"),
-        F.col("gross_exact").alias("gross_revenue_exact"),
-        F.col("cancel_exact").alias("cancellation_amount_exact"),
+        cents_to_amount("top_cents").alias("top_customer_revenue"),
+        F.col("gross_cents").alias("gross_revenue_cents"),
+        F.col("cancel_cents").alias("cancellation_amount_cents"),
     )
 
 
@@ -218,7 +219,7 @@ def dense_grid(companies: DataFrame, revenue: DataFrame) -> DataFrame:
 
 
 def dense_panel(weekly: DataFrame, grid: DataFrame) -> DataFrame:
-    zero_money = F.lit(0).cast("decimal(38,2)")
+    zero_money = F.lit(0).cast("long")
     filled = grid.join(weekly, ["company_id", "week_start"], "left")
     return filled.select(
         "company_id",
@@ -226,8 +227,8 @@ def dense_panel(weekly: DataFrame, grid: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in ["gross_revenue", "net_revenue", "cancellation_amount"]],
         *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in ["invoice_count", "cancellation_count", "active_customers", "units_sold"]],
         F.coalesce(F.col("top_customer_revenue"), F.lit(0.0)).alias("top_customer_revenue"),
-        F.coalesce(F.col("gross_revenue_exact"), zero_money).alias("gross_revenue_exact"),
-        F.coalesce(F.col("cancellation_amount_exact"), zero_money).alias("cancellation_amount_exact"),
+        F.coalesce(F.col("gross_revenue_cents"), zero_money).alias("gross_revenue_cents"),
+        F.coalesce(F.col("cancellation_amount_cents"), zero_money).alias("cancellation_amount_cents"),
     )
 
 
@@ -235,7 +236,7 @@ def with_financial_features(panel: DataFrame) -> DataFrame:
     """Ratios, MRR/ARR, four-week changes and the current stress index in one window pass."""
     w = company_window()
     trailing = w.rowsBetween(-3, 0)
-    rolling = F.sum("gross_revenue_exact").over(trailing).cast("double") / F.count(F.lit(1)).over(trailing)
+    rolling = cents_to_amount(F.sum("gross_revenue_cents").over(trailing)) / F.count(F.lit(1)).over(trailing)
     step1 = panel.select(
         "*",
         div0("top_customer_revenue", "gross_revenue").alias("top_customer_concentration"),
@@ -269,8 +270,10 @@ class FinancialStage:
     company assignment and the panel never need the raw lines again.
     """
 
-    def __init__(self, partials: DataFrame, company_count: int = COMPANY_COUNT):
-        self.partials = partials
+    def __init__(self, partials: DataFrame, company_count: int = COMPANY_COUNT, materialize: bool = False):
+        self._partials_plan = partials
+        self._partials: DataFrame | None = None
+        self._materialize = materialize
         self.company_count = company_count
         self._customers: DataFrame | None = None
         self.clean: DataFrame | None = None
@@ -280,10 +283,17 @@ class FinancialStage:
     def from_lines(cls, lines: DataFrame, company_count: int = COMPANY_COUNT) -> "FinancialStage":
         clean = clean_transactions(lines)
         revenue = line_revenue(clean)
-        stage = cls(invoice_partials(revenue), company_count)
+        stage = cls(invoice_partials(revenue), company_count, materialize=True)
         stage.clean, stage.revenue = clean, revenue
         return stage
 
+    @property
+    def partials(self) -> DataFrame:
+        """Invoice partials; built from lines they are written once, so lines are scanned once."""
+        if self._partials is None:
+            self._partials = cut_lineage(self._partials_plan) if self._materialize else self._partials_plan
+        return self._partials
+
     @property
     def customers(self) -> DataFrame:
         if self._customers is None:
@@ -310,9 +320,9 @@ class FinancialStage:
 def combine_invoice_partials(partials: DataFrame) -> DataFrame:
     """Partials of several batches summed back to one row per (customer, week, invoice)."""
     return partials.groupBy("customer_id", "week_start", "invoice_no").agg(
-        F.sum("gross_exact").alias("gross_exact"),
-        F.sum("net_exact").alias("net_exact"),
-        F.sum("cancel_exact").alias("cancel_exact"),
+        F.sum("gross_cents").alias("gross_cents"),
+        F.sum("net_cents").alias("net_cents"),
+        F.sum("cancel_cents").alias("cancel_cents"),
         F.sum("cancellation_count").alias("cancellation_count"),
         F.sum("units_sold").alias("units_sold"),
     )

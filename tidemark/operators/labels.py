@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import clip
+from tidemark.functions.expressions import cents_to_amount, clip
 from tidemark.operators.financials import company_window
 
 HORIZONS = (4, 8, 12)
@@ -38,8 +38,8 @@ def with_labels(panel: DataFrame, horizons: tuple[int, ...] = HORIZONS, zero_fal
             mrr_next = F.nullif(mrr_next, F.lit(0.0))
             cust_next = F.nullif(cust_next, F.lit(0.0))
         ahead = w.rowsBetween(1, h)
-        cancel = F.sum("cancellation_amount_exact").over(ahead).cast("double")
-        gross = F.sum("gross_revenue_exact").over(ahead).cast("double")
+        cancel = cents_to_amount(F.sum("cancellation_amount_cents").over(ahead))
+        gross = cents_to_amount(F.sum("gross_revenue_cents").over(ahead))
         cols += [
             (F.try_divide(mrr_next, mrr_now) - F.lit(1.0)).alias(f"mrr_change_next_{h}w"),
             (F.try_divide(cust_next, cust_now) - F.lit(1.0)).alias(f"active_customer_change_next_{h}w"),

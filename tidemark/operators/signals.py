@@ -196,7 +196,9 @@ def weekly_from_user_partials(partials: DataFrame, global_end_rule: bool = False
     ``global_end_rule``, the whole input) has any session-end event; else all events.
     """
     has_user = F.col("user_id").isNotNull()
-    weekly = partials.groupBy("company_id", "week_start").agg(
+    # duration_property is fixed per company: a grouping key, not a string max (which would
+    # force a sort-based aggregate).
+    weekly = partials.groupBy("company_id", "week_start", "duration_property").agg(
         F.sum("events").alias("total_events"),
         F.sum("session_starts").alias("session_count"),
         F.sum("accepted").alias("accepted_count"),
@@ -210,7 +212,6 @@ def weekly_from_user_partials(partials: DataFrame, global_end_rule: bool = False
         F.sum("end_duration_n").alias("end_duration_n"),
         F.sum("all_duration_sum").alias("all_duration_sum"),
         F.sum("all_duration_n").alias("all_duration_n"),
-        F.max("duration_property").alias("duration_property"),
     )
     if global_end_rule:
         anywhere = partials.select(F.coalesce(F.sum("session_ends") > 0, F.lit(False))).scalar()

@@ -103,9 +103,14 @@ class ScoringPipeline:
     def classified_events(self) -> DataFrame:
         return G.classify_with_mapping(self.events, self.resolved_mappings)
 
+    @cached_property
+    def user_partials(self) -> DataFrame:
+        """Events summed per company, week and user; written once and read by every count."""
+        return cut_lineage(G.user_week_partials(self.classified_events))
+
     @cached_property
     def weekly_events(self) -> DataFrame:
-        return G.weekly_from_user_partials(G.user_week_partials(self.classified_events))
+        return G.weekly_from_user_partials(self.user_partials)
 
     @cached_property
     def signals(self) -> DataFrame:
