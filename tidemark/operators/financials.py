@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import cents_to_amount, clip, div0, money_cents, relative_change, week_start
 from tidemark.functions.ranking import global_position
-from tidemark.operators.joins import join_dimension
+from tidemark.operators.joins import join_dimension, skew_split_join
 from tidemark.session import cut_lineage
 
 COMPANY_COUNT = 80
@@ -127,12 +127,15 @@ def customer_revenue(partials: DataFrame) -> DataFrame:
     Summed from invoice partials (already reduced from lines). The rank is computed without
     a single-partition window (see ``global_position``).
     """
-    totals = partials.groupBy("customer_id").agg(F.sum("gross_cents").alias("gross_cents"))
+    totals = partials.groupBy("customer_id").agg(
+        F.sum("gross_cents").alias("gross_cents"), F.count(F.lit(1)).alias("partial_rows")
+    )
     ranked = global_position(totals, [F.col("gross_cents").desc(), F.col("customer_id").asc()], "revenue_rank")
     return ranked.select(
         "customer_id",
         cents_to_amount("gross_cents").alias("gross_revenue"),
         "revenue_rank",
+        "partial_rows",
     )
 
 
@@ -149,6 +152,7 @@ def assign_companies(customers: DataFrame, company_count: int = COMPANY_COUNT) -
         "gross_revenue",
         "revenue_rank",
         F.format_string("co_%03d", bucket.cast("int")).alias("company_id"),
+        *(["partial_rows"] if "partial_rows" in customers.columns else []),
     )
 
 
@@ -165,7 +169,12 @@ def invoice_partials(revenue: DataFrame) -> DataFrame:
 
 def weekly_from_partials(partials: DataFrame, assignment: DataFrame) -> DataFrame:
     """Per (company, week) measures from invoice partials and a customer-to-company table."""
-    tagged = join_dimension(partials, assignment.select("customer_id", "company_id"), "customer_id")
+    dimension = assignment.select("customer_id", "company_id")
+    if "partial_rows" in assignment.columns:
+        weights = assignment.select("customer_id", F.col("partial_rows").alias("rows"))
+        tagged = skew_split_join(partials, dimension, "customer_id", weights)
+    else:
+        tagged = join_dimension(partials, dimension, "customer_id")
     per_customer = tagged.groupBy("company_id", "week_start", "customer_id").agg(
         F.sum("gross_cents").alias("gross_cents"),
         F.sum("net_cents").alias("net_cents"),

@@ -25,3 +25,31 @@ def join_dimension(
     if rows <= row_limit:
         return facts.join(F.broadcast(dimension), on, how)
     return facts.join(dimension, on, how)
+
+
+def skew_split_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    weights: DataFrame,
+    max_hot: int = 1000,
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Inner join of ``facts`` with ``dimension`` on ``key`` that splits off hot keys.
+
+    ``weights`` holds (key, rows): the number of fact rows per key. A key is hot when it holds
+    more than 1/``max_hot`` of all fact rows, so at most ``max_hot`` keys can be hot: that
+    bounded list is collected, and the hot keys join a broadcast slice of the dimension while
+    the rest take the regular join. A single key with a third of all rows thus never lands
+    in one shuffle partition. Small dimensions are simply broadcast.
+    """
+    if dimension.count() <= row_limit:
+        return facts.join(F.broadcast(dimension), key)
+    total = weights.agg(F.sum("rows")).first()[0] or 0
+    hot = [r[0] for r in weights.where(F.col("rows") > F.lit(total / max_hot)).select(key).limit(max_hot).collect()]
+    if not hot:
+        return facts.join(dimension, key)
+    is_hot = F.col(key).isin(hot)
+    hot_part = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key)
+    cold_part = facts.where(~is_hot).join(dimension.where(~is_hot), key)
+    return hot_part.unionByName(cold_part)

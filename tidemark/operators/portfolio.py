@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.coerce import boolean_from, number_from, text_from
 from tidemark.functions.ranking import global_position
 from tidemark.functions.expressions import is_finite, round2_half_even, round_cents_half_up
 from tidemark.operators.joins import join_dimension
@@ -434,28 +435,25 @@ def report_columns(latest: DataFrame) -> DataFrame:
 
 
 # applications ----------------------------------------------------------------------------
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
 def application_records(applications: DataFrame, names: DataFrame) -> DataFrame:
+    """Typed applications; tax ids and e-mail addresses are never read."""
     picked = chosen_names(names).select("company_id", F.col("company_name").alias("_mapped"))
     apps = applications.select(
         "application_id",
         F.coalesce("company_id", F.lit("unknown")).alias("company_id"),
-        F.trim("company_name").alias("_own"),
+        text_from("company_name").alias("_own"),
         F.trim("company_identity_note").alias("company_identity_note"),
-        F.trim("arr").alias("_arr"),
-        F.coalesce(F.lower(F.trim("behavioral_consent")) == F.lit("true"), F.lit(False)).alias("behavioral_consent"),
+        number_from("arr").alias("arr"),
+        boolean_from("behavioral_consent").alias("behavioral_consent"),
         "submission_date",
     )
     joined = join_dimension(apps, picked, "company_id", "left")
-    parsed = F.when(F.col("_arr").rlike(DECIMAL_TEXT), F.col("_arr").try_cast("double"))
     return joined.select(
         "application_id",
         "company_id",
-        F.coalesce("_mapped", F.when(F.col("_own") != "", F.col("_own")), "company_id").alias("company_name"),
+        F.coalesce("_mapped", "_own", "company_id").alias("company_name"),
         "company_identity_note",
-        F.when(is_finite(parsed), parsed).otherwise(F.lit(0.0)).alias("arr"),
+        "arr",
         "behavioral_consent",
         "submission_date",
     )

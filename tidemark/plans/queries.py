@@ -54,11 +54,11 @@ def week_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pipe(spark, data_dir).financial.customers
+    return _pipe(spark, data_dir).financial.customers.select("customer_id", "gross_revenue", "revenue_rank")
 
 
 def assign_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pipe(spark, data_dir).financial.assignment
+    return _pipe(spark, data_dir).financial.assignment.select("customer_id", "gross_revenue", "revenue_rank", "company_id")
 
 
 # financial panel ---------------------------------------------------------------------------
@@ -359,22 +359,36 @@ def application_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five serving tables as typed records, and one row joining their sizes and the summary."""
+    """Writes the five serving tables as CSV, loads them back as typed, named records, and
+    returns one row: the portfolio summary of the score records and each table's row count."""
+    from tidemark.sources import serving
+
     p = _pipe(spark, data_dir)
-    enriched = P.enrich_names(p.financial_panel.select("company_id").distinct(), p.names)
+    # Three tables read the scored panel: it is written once and read back by each.
+    panel = p.materialized_panel
+    latest = panel.where(F.col("week_start") == panel.select(F.max("week_start")).scalar())
+    enriched = P.enrich_names(panel.select("company_id").distinct(), p.names)
     export = G.connector_export(p.signals.select(*G.SIGNAL_FIELDS), p.resolved_mappings, IDENTITY_NOTE)
     tables = {
-        "score_records": P.score_records(p.latest_scores, enriched, p.resolved_mappings),
-        "trend_records": P.trend_records(p.scored_panel, enriched),
+        "score_records": P.score_records(latest, enriched, p.resolved_mappings),
+        "trend_records": P.trend_records(panel, enriched),
         "application_records": P.application_records(p.applications, p.names),
         "behavioral_records": P.behavioral_records(export, enriched),
-        "financial_records": P.financial_records(p.scored_panel, enriched),
+        "financial_records": P.financial_records(panel, enriched),
     }
-    counts = P.table_counts(tables).groupBy().pivot("table", list(tables)).agg(F.first("rows"))
-    counts = counts.select(*[F.coalesce(F.col(t), F.lit(0)).cast("long").alias(f"{t}_rows") for t in tables])
-    summary = P.portfolio_summary(p.latest_scores)
+    paths = serving.write_serving_tables(tables, output_path(spark, "serving"))
+    loaded = serving.load_serving_tables(spark, paths, p.names)
+    counts = P.table_counts(loaded).groupBy().pivot("table", list(loaded)).agg(F.first("rows"))
+    counts = counts.select(*[F.coalesce(F.col(t), F.lit(0)).cast("long").alias(f"{t}_rows") for t in loaded])
+    scores = loaded["score_records"].select(
+        "arr",
+        "mrr",
+        F.col("capital_ready_score").alias("capital_ready_rule_score"),
+        F.col("final_tier").alias("rule_tier"),
+        F.col("final_credit_action").alias("credit_action"),
+    )
     # Two one-row tables side by side.
-    return summary.join(counts, how="cross")
+    return P.portfolio_summary(scores).join(counts, how="cross")
 
 
 # models and evaluation ---------------------------------------------------------------------
