@@ -523,7 +523,7 @@ SELECT company_id, company_name, capital_ready_score, final_tier, final_credit_a
        company_id = 'co_017' AS found
 FROM records ORDER BY found DESC, capital_ready_score DESC, company_id LIMIT 1"""
 
-_APPS = _with(NAMES_CTES) + """,
+APPS_CTE = """
 apps AS (
   SELECT a.application_id, coalesce(a.company_id, 'unknown') AS company_id,
     coalesce(p.name, nullif(trim(a.company_name), ''), coalesce(a.company_id, 'unknown')) AS company_name,
@@ -535,6 +535,7 @@ apps AS (
   FROM applications a LEFT JOIN picked p ON p.company_id = coalesce(a.company_id, 'unknown')
 )
 """
+_APPS = _with(NAMES_CTES, APPS_CTE)
 APPLICATION_RECORDS_SQL = _APPS + "SELECT * FROM apps"
 APPLICATION_KPIS_SQL = _APPS + """
 SELECT count(*) AS application_count,
@@ -599,6 +600,20 @@ LEFT JOIN (SELECT split, count(*) AS rows, avg(y) AS positive_rate, avg((s - y)
                   count(DISTINCT y) AS classes FROM split_rows GROUP BY split) b USING (split)
 LEFT JOIN auc USING (split) LEFT JOIN ap USING (split)"""
 
+SINGLE_MAPPING_SIGNAL_CTES = SIGNAL_CTES.replace(
+    "FROM product_events e LEFT JOIN resolved r USING (company_id)",
+    "FROM product_events e LEFT JOIN (SELECT * EXCLUDE (company_id) FROM resolved WHERE company_id = 'co_017') r ON TRUE",
+).replace(
+    "has_end AS (SELECT company_id, bool_or(is_session_end) AS has_end FROM classified GROUP BY company_id)",
+    "has_end AS (SELECT c.company_id, g.any_end AS has_end FROM (SELECT DISTINCT company_id FROM classified) c, "
+    "(SELECT bool_or(is_session_end) AS any_end FROM classified) g)",
+)
+WEEKLY_SIGNALS_SQL = _with(SINGLE_MAPPING_SIGNAL_CTES) + "SELECT * FROM signals"
+APPLICATION_QUEUE_SQL = _with(FINANCIAL_CTES, SIGNAL_CTES, PANEL_CTES, NAMES_CTES, APPS_CTE) + """
+SELECT a.application_id, a.company_id, a.company_name, a.arr, l.capital_ready_rule_score, l.rule_tier, l.advance_rate_applied
+FROM apps a LEFT JOIN latest l USING (company_id)
+ORDER BY l.capital_ready_rule_score DESC NULLS LAST, a.application_id LIMIT 5"""
+
 ORACLE_SQL: dict[str, str] = {
     "scan_transactions": SCAN_TRANSACTIONS_SQL,
     "clean_transactions": CLEAN_TRANSACTIONS_SQL,
@@ -650,6 +665,8 @@ ORACLE_SQL: dict[str, str] = {
     "company_score": COMPANY_SCORE_SQL,
     "application_records": APPLICATION_RECORDS_SQL,
     "application_kpis": APPLICATION_KPIS_SQL,
+    "application_queue": APPLICATION_QUEUE_SQL,
+    "weekly_signals": WEEKLY_SIGNALS_SQL,
     "dataset_profile": DATASET_PROFILE_SQL,
     "forward_changes": FORWARD_CHANGES_SQL,
     "forward_cancel_ratio": FORWARD_CANCEL_RATIO_SQL,
