@@ -48,8 +48,19 @@ def _reject_reason() -> Column:
 
 
 def clean_transactions(lines: DataFrame) -> DataFrame:
-    """Usable invoice lines; repeated rows stay. Customer ids become integer text."""
-    return lines.where(_reject_reason().isNull()).select(
+    """Usable invoice lines; repeated rows stay. Customer ids become integer text.
+
+    The keep rule is the exact complement of ``_reject_reason``, written as a conjunction so
+    that the null checks and the price test are pushed into the Parquet scan.
+    """
+    usable = (
+        F.col("CustomerID").isNotNull()
+        & F.col("InvoiceDate").isNotNull()
+        & F.col("UnitPrice").isNotNull()
+        & F.col("Quantity").isNotNull()
+        & (F.col("UnitPrice") > 0)
+    )
+    return lines.where(usable).select(
         F.col("InvoiceNo").alias("invoice_no"),
         F.col("StockCode").alias("stock_code"),
         F.col("Quantity").alias("quantity"),
@@ -156,6 +167,15 @@ def assign_companies(customers: DataFrame, company_count: int = COMPANY_COUNT) -
     )
 
 
+def company_balance(assignment: DataFrame) -> DataFrame:
+    """Customers, gross revenue and revenue share per company: how even the deal came out."""
+    total = assignment.select(F.sum("gross_revenue")).scalar()
+    per = assignment.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("gross_revenue").alias("gross_revenue")
+    )
+    return per.withColumn("revenue_share", F.try_divide(F.col("gross_revenue"), total))
+
+
 def invoice_partials(revenue: DataFrame) -> DataFrame:
     """Lines summed to (customer, week, invoice): the grain that is joined to companies."""
     return revenue.groupBy("customer_id", "week_start", "invoice_no").agg(

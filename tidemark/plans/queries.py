@@ -558,3 +558,16 @@ def events_stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     p = _pipe(spark, data_dir)
     return streams.events_stream_signals(spark, p.inputs.product_events, p.inputs.event_mappings, output_path(spark, "streams"))
+
+
+# model evaluation and assignment balance ------------------------------------------------------
+def model_split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split: rows, positive rate, AUC, average precision and Brier score of the logistic model."""
+    _, rows, prep, fit, _ = _predicted_panel(_pipe(spark, data_dir))
+    evaluated = rows.select(*KEY, "split", R.probability_expr(prep, fit).alias("s"), F.col("bad_outcome_8w").alias("y"))
+    return E.split_metrics(evaluated)
+
+
+def company_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, lifetime gross revenue and revenue share of each borrower company."""
+    return FN.company_balance(_pipe(spark, data_dir).financial.assignment)

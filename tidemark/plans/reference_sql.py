@@ -335,6 +335,10 @@ SELECT DISTINCT invoice_no, invoice_date, CAST(date_trunc('week', invoice_date)
 FROM clean"""
 CUSTOMER_REVENUE_SQL = _F + "SELECT customer_id, gross_revenue, revenue_rank FROM ranked"
 ASSIGN_COMPANIES_SQL = _F + "SELECT * FROM assign"
+COMPANY_BALANCE_SQL = _F + """
+SELECT company_id, count(*) AS customers, sum(gross_revenue) AS gross_revenue,
+       sum(gross_revenue) / (SELECT sum(gross_revenue) FROM assign) AS revenue_share
+FROM assign GROUP BY company_id"""
 WEEKLY_FINANCIALS_SQL = _F + """
 SELECT company_id, week_start, gross_revenue, net_revenue, cancellation_amount, invoice_count, cancellation_count,
        active_customers, units_sold, top_customer_revenue FROM weekly_full"""
@@ -622,6 +626,7 @@ ORACLE_SQL: dict[str, str] = {
     "week_bucket": WEEK_BUCKET_SQL,
     "customer_revenue": CUSTOMER_REVENUE_SQL,
     "assign_companies": ASSIGN_COMPANIES_SQL,
+    "company_balance": COMPANY_BALANCE_SQL,
     "weekly_financials": WEEKLY_FINANCIALS_SQL,
     "top_customer_revenue": TOP_CUSTOMER_REVENUE_SQL,
     "dense_panel": DENSE_PANEL_SQL,
