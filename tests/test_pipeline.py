@@ -134,3 +134,13 @@ def test_refresh_resumes_and_equals_full_build(spark, small_dir):
     assert compare(got, want) == []
     profile = spark.read.json(resumed.profile_path).first()
     assert profile.panel_rows == len(want) and math.isclose(profile.trainable_rows, want["is_trainable_8w"].sum())
+
+
+def test_published_model_can_be_loaded(spark, small_dir):
+    from tidemark.plans import jobs
+    from tidemark.session import output_path
+
+    Q.train_and_publish_scores(spark, small_dir)
+    model, meta = jobs.load_published_model(spark, output_path(spark, "models", "risk_8w"))
+    assert meta.target == "bad_outcome_8w" and meta.model_type == "logistic_regression"
+    assert len(meta.features) == model.numFeatures

@@ -239,10 +239,17 @@ def weekly_from_user_partials(partials: DataFrame, global_end_rule: bool = False
     )
 
 
-def with_duration_change(weekly: DataFrame) -> DataFrame:
-    """Mean duration forward-filled per company, compared with four event-weeks earlier."""
+def with_duration_change(weekly: DataFrame, forward_fill: bool = True) -> DataFrame:
+    """Mean duration compared with four event-weeks earlier, per company.
+
+    By default a week without a duration takes the company's latest earlier one first;
+    ``forward_fill=False`` compares the raw values (a missing side then gives 0).
+    """
     w = Window.partitionBy("company_id").orderBy("week_start")
-    filled = F.last("avg_session_duration", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    if forward_fill:
+        filled = F.last("avg_session_duration", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    else:
+        filled = F.col("avg_session_duration")
     step = weekly.withColumn("_filled", filled)
     return step.withColumn("session_duration_change_pct", relative_change("_filled", F.lag("_filled", 4).over(w))).drop("_filled")
 

@@ -123,3 +123,11 @@ def train_and_publish_scores(
     latest = scored.where(F.col("week_start") == panel.select(F.max("week_start")).scalar()).select(*PUBLISHED_COLUMNS)
     written = io.write_table(latest, latest_path)
     return written.orderBy(F.col("final_tier").asc(), F.col("capital_ready_score").desc(), F.col("company_id").asc())
+
+
+def load_published_model(spark: SparkSession, model_path: str):
+    """The saved 8-week model and its metadata row (type, features, target, split ends)."""
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    meta = spark.read.json(model_path + "/metadata").first()
+    return LogisticRegressionModel.load(model_path + "/model"), meta
