@@ -144,3 +144,27 @@ def test_published_model_can_be_loaded(spark, small_dir):
     model, meta = jobs.load_published_model(spark, output_path(spark, "models", "risk_8w"))
     assert meta.target == "bad_outcome_8w" and meta.model_type == "logistic_regression"
     assert len(meta.features) == model.numFeatures
+
+
+def test_missing_invoice_columns_fail_with_sorted_names(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    spark.read.parquet(f"{small_dir}/invoice_lines.parquet").drop("Country", "CustomerID").write.parquet(f"{folder}/invoice_lines.parquet")
+    with pytest.raises(ValueError, match=r"\['Country', 'CustomerID'\]"):
+        Q.scan_transactions(spark, folder)
+
+
+def test_training_fails_without_trainable_rows(spark, small_dir):
+    from tidemark.operators import labels as L
+
+    panel = ScoringPipeline.from_dir(spark, small_dir).labelled_panel.withColumn("is_trainable_8w", F.lit(False))
+    with pytest.raises(ValueError, match="no trainable rows"):
+        L.trainable_rows(panel)
+
+
+def test_output_contract_field_missing_fails(spark, small_dir):
+    from tidemark.operators import signals as G
+
+    p = ScoringPipeline.from_dir(spark, small_dir)
+    signals = p.signals.select(*G.SIGNAL_FIELDS).drop("champion_user_rate")
+    with pytest.raises(ValueError, match="champion_user_rate"):
+        G.check_output_contract(signals, p.resolved_mappings)
