@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
 from tidemark.operators import portfolio as P
 from tidemark.operators import scorecard as S
 from tidemark.operators import signals as G

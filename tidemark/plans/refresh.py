@@ -25,7 +25,7 @@ from tidemark.operators import scorecard as S
 from tidemark.operators import signals as G
 from tidemark.operators.financials import FinancialStage, clean_transactions, combine_invoice_partials, invoice_partials, line_revenue
 from tidemark.operators.panel import scoring_panel
-from tidemark.plans.jobs import PANEL_COLUMNS, PANEL_SCHEMA, panel_columns, read_panel
+from tidemark.plans.jobs import PANEL_COLUMNS, panel_columns, read_panel
 from tidemark.sources import tables as io
 
 KEY = ["company_id", "week_start"]
@@ -120,5 +120,5 @@ class PanelRefresh:
         return read_panel(self.spark, self.panel_path)
 
 
+# Columns of the stored panel that the weekly refresh reports.
 REFRESH_COLUMNS = ["company_id", "week_start", "mrr", "mrr_change_pct", "capital_ready_rule_score", "rule_tier", "bad_outcome_8w", "is_trainable_8w"]
-__all__ = ["PanelRefresh", "REFRESH_COLUMNS", "PANEL_SCHEMA"]
