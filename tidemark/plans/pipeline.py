@@ -95,6 +95,11 @@ class ScoringPipeline:
     def financial_panel(self) -> DataFrame:
         return self.financial.panel
 
+    @cached_property
+    def companies(self) -> DataFrame:
+        """The panel's companies: those the customers were dealt into."""
+        return self.financial.assignment.select("company_id").distinct()
+
     @cached_property
     def resolved_mappings(self) -> DataFrame:
         return G.event_mapping(self.mappings)
@@ -141,8 +146,12 @@ class ScoringPipeline:
 
     @cached_property
     def latest_week(self):
-        """The global latest panel week, as a scalar subquery column."""
-        return self.financial_panel.select(F.max("week_start")).scalar()
+        """The global latest panel week, as a scalar subquery column.
+
+        The grid ends at the last week of any clean line, so the maximum is taken over the
+        written invoice partials rather than by recomputing the panel.
+        """
+        return self.financial.partials.select(F.max("week_start")).scalar()
 
     @cached_property
     def latest_scores(self) -> DataFrame:

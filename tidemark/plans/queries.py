@@ -252,13 +252,13 @@ def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(p: ScoringPipeline) -> DataFrame:
-    enriched = P.enrich_names(p.financial_panel.select("company_id").distinct(), p.names)
+    enriched = P.enrich_names(p.companies, p.names)
     return P.score_records(p.latest_scores, enriched, p.resolved_mappings)
 
 
 def enrich_names(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _pipe(spark, data_dir)
-    return P.enrich_names(p.financial_panel.select("company_id").distinct(), p.names)
+    return P.enrich_names(p.companies, p.names)
 
 
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,13 +324,13 @@ def recommended_focus(spark: SparkSession, data_dir: str) -> DataFrame:
 def behavioral_records(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _pipe(spark, data_dir)
     export = G.connector_export(p.signals.select(*G.SIGNAL_FIELDS), p.resolved_mappings, IDENTITY_NOTE)
-    enriched = P.enrich_names(p.financial_panel.select("company_id").distinct(), p.names)
+    enriched = P.enrich_names(p.companies, p.names)
     return P.behavioral_records(export, enriched)
 
 
 def financial_records(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _pipe(spark, data_dir)
-    enriched = P.enrich_names(p.financial_panel.select("company_id").distinct(), p.names)
+    enriched = P.enrich_names(p.companies, p.names)
     return P.financial_records(p.scored_panel, enriched)
 
 
@@ -367,7 +367,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     # Three tables read the scored panel: it is written once and read back by each.
     panel = p.materialized_panel
     latest = panel.where(F.col("week_start") == panel.select(F.max("week_start")).scalar())
-    enriched = P.enrich_names(panel.select("company_id").distinct(), p.names)
+    enriched = P.enrich_names(p.companies, p.names)
     export = G.connector_export(p.signals.select(*G.SIGNAL_FIELDS), p.resolved_mappings, IDENTITY_NOTE)
     tables = {
         "score_records": P.score_records(latest, enriched, p.resolved_mappings),
