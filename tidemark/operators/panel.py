@@ -41,10 +41,10 @@ SCORING_PANEL_COLUMNS = [
 
 
 def latest_feedback(feedback: DataFrame) -> DataFrame:
-    """The latest report per company-week (ties: larger frustration score)."""
+    """The latest report per company-week (ties: larger frustration score, then ticket count)."""
     pick = F.max_by(
         F.struct("frustration_score", "support_ticket_count"),
-        F.struct("reported_at", "frustration_score"),
+        F.struct("reported_at", "frustration_score", "support_ticket_count"),
     )
     return (
         feedback.where(F.col("company_id").isNotNull() & F.col("week_start").isNotNull())

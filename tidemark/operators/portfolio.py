@@ -56,7 +56,8 @@ def chosen_names(names: DataFrame) -> DataFrame:
         F.trim("company_category").alias("category"),
         "updated_at",
     ).where(F.col("company_id").isNotNull() & F.col("name").isNotNull() & (F.col("name") != ""))
-    pick = F.max_by(F.struct("name", "category"), F.struct("updated_at", "name"))
+    # Latest update first, then the larger name; the category breaks any remaining tie.
+    pick = F.max_by(F.struct("name", "category"), F.struct("updated_at", "name", "category"))
     return trimmed.groupBy("company_id").agg(pick.alias("_c")).select(
         "company_id",
         F.col("_c.name").alias("company_name"),

@@ -187,7 +187,8 @@ PANEL_CTES = """
 fb AS (
   SELECT company_id, week_start, frustration_score, support_ticket_count FROM (
     SELECT *, row_number() OVER (PARTITION BY company_id, week_start
-                                 ORDER BY reported_at DESC, frustration_score DESC NULLS LAST) AS rn
+                                 ORDER BY reported_at DESC, frustration_score DESC NULLS LAST,
+                                          support_ticket_count DESC NULLS LAST) AS rn
     FROM feedback_weekly) WHERE rn = 1
 ),
 panel AS (
@@ -469,7 +470,7 @@ usable AS (
 ),
 picked AS (
   SELECT company_id, name, CASE WHEN category IS NULL OR category = '' THEN 'Demo company' ELSE category END AS category
-  FROM (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY updated_at DESC, name DESC) AS rn FROM usable)
+  FROM (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY updated_at DESC, name DESC, category DESC NULLS LAST) AS rn FROM usable)
   WHERE rn = 1
 )
 """
