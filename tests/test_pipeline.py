@@ -168,3 +168,22 @@ def test_output_contract_field_missing_fails(spark, small_dir):
     signals = p.signals.select(*G.SIGNAL_FIELDS).drop("champion_user_rate")
     with pytest.raises(ValueError, match="champion_user_rate"):
         G.check_output_contract(signals, p.resolved_mappings)
+
+
+def test_skew_split_join_equals_plain_join(spark, small_dir):
+    from tidemark.operators.joins import skew_split_join
+
+    p = ScoringPipeline.from_dir(spark, small_dir)
+    partials = p.financial.partials
+    assignment = p.financial.assignment
+    weights = assignment.select("customer_id", F.col("partial_rows").alias("rows"))
+    dimension = assignment.select("customer_id", "company_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for max_hot in (1, 10, 1000):
+            got = skew_split_join(partials, dimension, "customer_id", weights, max_hot=max_hot, row_limit=0).toPandas()
+            want = partials.join(dimension, "customer_id").toPandas()
+            assert compare(got[want.columns], want) == []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

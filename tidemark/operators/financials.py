@@ -192,7 +192,8 @@ def weekly_from_partials(partials: DataFrame, assignment: DataFrame) -> DataFram
     dimension = assignment.select("customer_id", "company_id")
     if "partial_rows" in assignment.columns:
         weights = assignment.select("customer_id", F.col("partial_rows").alias("rows"))
-        tagged = skew_split_join(partials, dimension, "customer_id", weights)
+        # Aggregated twice below (per customer and per invoice): written once if shuffled.
+        tagged = skew_split_join(partials, dimension, "customer_id", weights, materialize_shuffled=True)
     else:
         tagged = join_dimension(partials, dimension, "customer_id")
     per_customer = tagged.groupBy("company_id", "week_start", "customer_id").agg(

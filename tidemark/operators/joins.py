@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import cut_lineage
+
 # Rows a dimension may have and still be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -34,6 +36,7 @@ def skew_split_join(
     weights: DataFrame,
     max_hot: int = 1000,
     row_limit: int = BROADCAST_ROW_LIMIT,
+    materialize_shuffled: bool = False,
 ) -> DataFrame:
     """Inner join of ``facts`` with ``dimension`` on ``key`` that splits off hot keys.
 
@@ -42,14 +45,19 @@ def skew_split_join(
     bounded list is collected, and the hot keys join a broadcast slice of the dimension while
     the rest take the regular join. A single key with a third of all rows thus never lands
     in one shuffle partition. Small dimensions are simply broadcast.
+
+    With ``materialize_shuffled`` a result that needed a shuffle is written once to the shared
+    checkpoint folder, so callers that aggregate it twice do not shuffle the facts twice.
     """
     if dimension.count() <= row_limit:
         return facts.join(F.broadcast(dimension), key)
     total = weights.agg(F.sum("rows")).first()[0] or 0
     hot = [r[0] for r in weights.where(F.col("rows") > F.lit(total / max_hot)).select(key).limit(max_hot).collect()]
     if not hot:
-        return facts.join(dimension, key)
-    is_hot = F.col(key).isin(hot)
-    hot_part = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key)
-    cold_part = facts.where(~is_hot).join(dimension.where(~is_hot), key)
-    return hot_part.unionByName(cold_part)
+        joined = facts.join(dimension, key)
+    else:
+        is_hot = F.col(key).isin(hot)
+        hot_part = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key)
+        cold_part = facts.where(~is_hot).join(dimension.where(~is_hot), key)
+        joined = hot_part.unionByName(cold_part)
+    return cut_lineage(joined) if materialize_shuffled else joined
