@@ -187,3 +187,20 @@ def test_skew_split_join_equals_plain_join(spark, small_dir):
             assert compare(got[want.columns], want) == []
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_portfolio_laws(spark, small_dir):
+    summary = Q.portfolio_summary(spark, small_dir).first()
+    actions = summary.advance_eligible_count + summary.monitor_count + summary.review_count + summary.declined_count
+    tiers = summary.tier1_count + summary.tier2_count + summary.tier3_count + summary.tier4_count
+    assert actions == tiers == summary.company_count
+    capacity = {r.rule_tier: r for r in Q.advance_capacity_by_tier(spark, small_dir).collect()}
+    assert sorted(capacity) == [1, 2, 3, 4] and capacity[4].total_advance == 0.0
+    companies = Q.dense_panel(spark, small_dir).select("company_id").distinct().count()
+    per_week = Q.tier_migration(spark, small_dir).groupBy("week_start").agg(F.sum("companies").alias("n")).collect()
+    assert per_week and all(r.n == companies for r in per_week)
+    scores = Q.rule_score(spark, small_dir).agg(F.min("capital_ready_rule_score"), F.max("capital_ready_rule_score")).first()
+    assert 18.0 <= scores[0] and scores[1] <= 92.0
+    signals = Q.signals_per_company_config(spark, small_dir).toPandas()
+    assert signals.notna().all().all()
+    assert signals["acceptance_rate"].between(0, 1).all() and signals["champion_user_rate"].between(0, 1).all()

@@ -219,6 +219,17 @@ def portfolio_summary(latest: DataFrame) -> DataFrame:
     return latest.agg(*_summary_aggs())
 
 
+def segment_summary(latest: DataFrame) -> DataFrame:
+    """Per company segment in the latest week: companies, mean score, ARR, declined share."""
+    rows = latest.withColumn("company_segment", F.coalesce("company_segment", F.lit("unknown")))
+    return rows.groupBy("company_segment").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.avg("capital_ready_rule_score").alias("average_score"),
+        F.sum("arr").alias("total_arr"),
+        (F.count_if(F.col("rule_tier") == F.lit(4)) / F.count(F.lit(1))).alias("declined_share"),
+    )
+
+
 def portfolio_summary_by_week(scored_panel: DataFrame) -> DataFrame:
     return scored_panel.groupBy("week_start").agg(*_summary_aggs())
 

@@ -285,6 +285,10 @@ def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.portfolio_summary(_pipe(spark, data_dir).latest_scores)
 
 
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.segment_summary(_pipe(spark, data_dir).latest_scores)
+
+
 def portfolio_summary_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.portfolio_summary_by_week(_pipe(spark, data_dir).scored_panel)
 

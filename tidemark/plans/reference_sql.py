@@ -417,6 +417,11 @@ SELECT count(*) AS company_count, coalesce(avg(capital_ready_rule_score), 0.0) A
   count(*) FILTER (WHERE rule_tier = 1) AS tier1_count, count(*) FILTER (WHERE rule_tier = 2) AS tier2_count,
   count(*) FILTER (WHERE rule_tier = 3) AS tier3_count, count(*) FILTER (WHERE rule_tier = 4) AS tier4_count
 FROM latest"""
+SEGMENT_SUMMARY_SQL = _P + """
+SELECT coalesce(company_segment, 'unknown') AS company_segment, count(*) AS companies,
+       avg(capital_ready_rule_score) AS average_score, sum(arr) AS total_arr,
+       count(*) FILTER (WHERE rule_tier = 4) / count(*) AS declined_share
+FROM latest GROUP BY 1"""
 PORTFOLIO_SUMMARY_BY_WEEK_SQL = _P + """
 SELECT week_start, count(*) AS company_count, coalesce(avg(capital_ready_rule_score), 0.0) AS average_score,
   coalesce(sum(arr), 0.0) AS total_arr, coalesce(sum(mrr), 0.0) AS total_mrr,
@@ -654,6 +659,7 @@ ORACLE_SQL: dict[str, str] = {
     "latest_scores": LATEST_SCORES_SQL,
     "portfolio_summary": PORTFOLIO_SUMMARY_SQL,
     "portfolio_summary_by_week": PORTFOLIO_SUMMARY_BY_WEEK_SQL,
+    "segment_summary": SEGMENT_SUMMARY_SQL,
     "advance_amount": ADVANCE_AMOUNT_SQL,
     "behavioral_lift": BEHAVIORAL_LIFT_SQL,
     "advance_capacity_by_tier": ADVANCE_CAPACITY_BY_TIER_SQL,
