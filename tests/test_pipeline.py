@@ -204,3 +204,15 @@ def test_portfolio_laws(spark, small_dir):
     signals = Q.signals_per_company_config(spark, small_dir).toPandas()
     assert signals.notna().all().all()
     assert signals["acceptance_rate"].between(0, 1).all() and signals["champion_user_rate"].between(0, 1).all()
+
+
+def test_empty_events_give_an_empty_export(spark, small_dir):
+    from tidemark.operators import signals as G
+    from tidemark.sources.tables import EVENT_SCHEMA
+
+    p = ScoringPipeline.from_dir(spark, small_dir)
+    empty = spark.createDataFrame([], EVENT_SCHEMA)
+    signals = G.weekly_signals_per_company(empty, p.mappings).select(*G.SIGNAL_FIELDS)
+    G.check_output_contract(signals, p.resolved_mappings)
+    export = G.connector_export(signals, p.resolved_mappings, "note")
+    assert export.count() == 0 and len(export.columns) == 11

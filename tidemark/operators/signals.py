@@ -277,10 +277,11 @@ def weekly_signals_one_mapping(events: DataFrame, mappings: DataFrame, company_i
     return signal_fields(with_duration_change(weekly))
 
 
-def approx_active_users(events: DataFrame, mappings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_active_users(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of weekly distinct users, for volumes where exact counts are costly."""
-    classified = classify_with_mapping(events, event_mapping(mappings))
-    return classified.groupBy("company_id", "week_start").agg(
+    # Users of any event count, so no classification (and no mapping join) is needed.
+    placed = placeable_events(events).withColumn("week_start", week_start("timestamp"))
+    return placed.groupBy("company_id", "week_start").agg(
         F.approx_count_distinct("user_id", rsd=relative_sd).cast("long").alias("active_users_approx")
     )
 

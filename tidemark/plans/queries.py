@@ -168,8 +168,7 @@ def weekly_signals(spark: SparkSession, data_dir: str, company_id: str = "co_017
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _pipe(spark, data_dir)
-    return G.approx_active_users(p.events, p.mappings)
+    return G.approx_active_users(_pipe(spark, data_dir).events)
 
 
 def connector_signals_export(spark: SparkSession, data_dir: str, identity_note: str = IDENTITY_NOTE) -> DataFrame:
