@@ -92,6 +92,7 @@ def event_rejects(events: DataFrame) -> DataFrame:
 
 def _flag_columns(df: DataFrame) -> list[Column]:
     return [
+        F.col("session_end_event").isNotNull().alias("has_end_event"),
         (F.col("event_name") == F.col("session_start_event")).alias("is_session_start"),
         F.coalesce(F.col("event_name") == F.col("session_end_event"), F.lit(False)).alias("is_session_end"),
         F.coalesce(F.array_contains("accepted_events", F.col("event_name")), F.lit(False)).alias("is_accepted"),
@@ -166,7 +167,7 @@ def user_week_partials(classified: DataFrame) -> DataFrame:
     )
 
 
-USER_PARTIAL_KEYS = ["company_id", "week_start", "user_id", "champion_min_sessions", "duration_property"]
+USER_PARTIAL_KEYS = ["company_id", "week_start", "user_id", "champion_min_sessions", "duration_property", "has_end_event"]
 USER_PARTIAL_MEASURES = [
     "events",
     "session_starts",
@@ -185,20 +186,24 @@ def combine_user_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*USER_PARTIAL_KEYS).agg(*[F.sum(m).alias(m) for m in USER_PARTIAL_MEASURES])
 
 
-def signals_from_user_partials(partials: DataFrame, global_end_rule: bool = False) -> DataFrame:
-    return signal_fields(with_duration_change(weekly_from_user_partials(partials, global_end_rule)))
+def signals_from_user_partials(partials: DataFrame, end_rule: str = "input") -> DataFrame:
+    return signal_fields(with_duration_change(weekly_from_user_partials(partials, end_rule)))
 
 
-def weekly_from_user_partials(partials: DataFrame, global_end_rule: bool = False) -> DataFrame:
+def weekly_from_user_partials(partials: DataFrame, end_rule: str = "input") -> DataFrame:
     """Weekly counts, champion rate and mean duration from (company, week, user) partials.
 
-    The duration rule: session-end events only when the company (or, with
-    ``global_end_rule``, the whole input) has any session-end event; else all events.
+    The duration rule: only session-end events count when the company names a session-end
+    event and some event of the whole input is a session-end event (``end_rule="input"``);
+    with ``end_rule="company"``, when the company's own events include one. Otherwise all of
+    the company's events count.
     """
+    if end_rule not in ("input", "company"):
+        raise ValueError(f"unknown end rule {end_rule!r}")
     has_user = F.col("user_id").isNotNull()
     # duration_property is fixed per company: a grouping key, not a string max (which would
     # force a sort-based aggregate).
-    weekly = partials.groupBy("company_id", "week_start", "duration_property").agg(
+    weekly = partials.groupBy("company_id", "week_start", "duration_property", "has_end_event").agg(
         F.sum("events").alias("total_events"),
         F.sum("session_starts").alias("session_count"),
         F.sum("accepted").alias("accepted_count"),
@@ -213,9 +218,9 @@ def weekly_from_user_partials(partials: DataFrame, global_end_rule: bool = False
         F.sum("all_duration_sum").alias("all_duration_sum"),
         F.sum("all_duration_n").alias("all_duration_n"),
     )
-    if global_end_rule:
+    if end_rule == "input":
         anywhere = partials.select(F.coalesce(F.sum("session_ends") > 0, F.lit(False))).scalar()
-        weekly = weekly.withColumn("uses_session_end", anywhere)
+        weekly = weekly.withColumn("uses_session_end", F.col("has_end_event") & anywhere)
     else:
         flags = partials.groupBy("company_id").agg((F.sum("session_ends") > 0).alias("uses_session_end"))
         weekly = weekly.join(flags, "company_id")
@@ -273,7 +278,7 @@ def weekly_signals_per_company(events: DataFrame, mappings: DataFrame) -> DataFr
 def weekly_signals_one_mapping(events: DataFrame, mappings: DataFrame, company_id: str) -> DataFrame:
     resolved = event_mapping(mappings)
     classified = classify_with_single_mapping(events, resolved, company_id)
-    weekly = weekly_from_user_partials(user_week_partials(classified), global_end_rule=True)
+    weekly = weekly_from_user_partials(user_week_partials(classified))
     return signal_fields(with_duration_change(weekly))
 
 

@@ -124,7 +124,8 @@ classified AS (
     coalesce(list_contains(r.accepted_events, e.event_name), false) AS is_accepted,
     coalesce(list_contains(r.rejected_events, e.event_name), false) AS is_rejected,
     coalesce(r.duration_property, 'duration_seconds') AS duration_property,
-    coalesce(r.champion_min_sessions, 3) AS m
+    coalesce(r.champion_min_sessions, 3) AS m,
+    r.session_end_event IS NOT NULL AS end_configured
   FROM product_events e LEFT JOIN resolved r USING (company_id)
   WHERE e.timestamp IS NOT NULL AND e.company_id IS NOT NULL
 ),
@@ -152,7 +153,10 @@ champ AS (
       AS champion_user_rate
   FROM wec w LEFT JOIN champ0 USING (company_id, week_start)
 ),
-has_end AS (SELECT company_id, bool_or(is_session_end) AS has_end FROM classified GROUP BY company_id),
+has_end AS (
+  SELECT company_id, bool_or(end_configured) AND (SELECT coalesce(bool_or(is_session_end), false) FROM classified) AS has_end
+  FROM classified GROUP BY company_id
+),
 dur AS (
   SELECT c.company_id, c.week_start,
     CASE WHEN max(c.duration_property) <> 'duration_seconds' THEN NULL
@@ -613,10 +617,6 @@ LEFT JOIN auc USING (split) LEFT JOIN ap USING (split)"""
 SINGLE_MAPPING_SIGNAL_CTES = SIGNAL_CTES.replace(
     "FROM product_events e LEFT JOIN resolved r USING (company_id)",
     "FROM product_events e LEFT JOIN (SELECT * EXCLUDE (company_id) FROM resolved WHERE company_id = 'co_017') r ON TRUE",
-).replace(
-    "has_end AS (SELECT company_id, bool_or(is_session_end) AS has_end FROM classified GROUP BY company_id)",
-    "has_end AS (SELECT c.company_id, g.any_end AS has_end FROM (SELECT DISTINCT company_id FROM classified) c, "
-    "(SELECT bool_or(is_session_end) AS any_end FROM classified) g)",
 )
 WEEKLY_SIGNALS_SQL = _with(SINGLE_MAPPING_SIGNAL_CTES) + "SELECT * FROM signals"
 APPLICATION_QUEUE_SQL = _with(FINANCIAL_CTES, SIGNAL_CTES, PANEL_CTES, NAMES_CTES, APPS_CTE) + """
