@@ -68,3 +68,25 @@ def test_serving_round_trip_is_exact(spark, small_dir):
     want = records.toPandas()
     got = loaded.select(*want.columns).toPandas()
     assert compare(got, want, rel=0, abs_=0) == []
+
+
+def test_table_counts(spark):
+    a = spark.range(3)
+    b = spark.range(0)
+    got = {r.table: r.rows for r in P.table_counts({"a": a, "b": b}).collect()}
+    assert got == {"a": 3, "b": 0}
+
+
+def test_events_read_from_csv_equal_parquet(spark, small_dir):
+    from tidemark.sources import tables as io
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    parquet = io.read_events(spark, f"{small_dir}/product_events.parquet")
+    # Spark writes milliseconds unless told otherwise; the events carry microseconds.
+    writer = parquet.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+    writer.option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(
+        f"{folder}/product_events.csv"
+    )
+    from_csv = io.read_events(spark, f"{folder}/product_events.csv")
+    assert from_csv.schema == parquet.schema
+    assert compare(from_csv.toPandas(), parquet.toPandas(), rel=1e-12, abs_=0) == []

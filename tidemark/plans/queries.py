@@ -381,8 +381,6 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     paths = serving.write_serving_tables(tables, output_path(spark, "serving"))
     loaded = serving.load_serving_tables(spark, paths, p.names)
-    counts = P.table_counts(loaded).groupBy().pivot("table", list(loaded)).agg(F.first("rows"))
-    counts = counts.select(*[F.coalesce(F.col(t), F.lit(0)).cast("long").alias(f"{t}_rows") for t in loaded])
     scores = loaded["score_records"].select(
         "arr",
         "mrr",
@@ -390,8 +388,9 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("final_tier").alias("rule_tier"),
         F.col("final_credit_action").alias("credit_action"),
     )
-    # Two one-row tables side by side.
-    return P.portfolio_summary(scores).join(counts, how="cross")
+    # Each table's size is a scalar subquery beside the one-row summary.
+    counts = [df.select(F.count(F.lit(1))).scalar().alias(f"{name}_rows") for name, df in loaded.items()]
+    return P.portfolio_summary(scores).select("*", *counts)
 
 
 # models and evaluation ---------------------------------------------------------------------

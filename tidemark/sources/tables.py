@@ -111,11 +111,12 @@ APPLICATION_SCHEMA = T.StructType(
 
 def _reader(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if path.endswith(".csv"):
+        # Raw inputs keep their text exactly: a stray space in an event name is data.
         return (
             spark.read.schema(schema)
             .option("header", True)
-            .option("ignoreLeadingWhiteSpace", True)
-            .option("ignoreTrailingWhiteSpace", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"')
             .csv(path)
         )
