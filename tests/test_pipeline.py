@@ -216,3 +216,19 @@ def test_empty_events_give_an_empty_export(spark, small_dir):
     G.check_output_contract(signals, p.resolved_mappings)
     export = G.connector_export(signals, p.resolved_mappings, "note")
     assert export.count() == 0 and len(export.columns) == 11
+
+
+def test_continuous_invoice_stream(spark, small_dir):
+    from tidemark.streaming.partial_state import stream_folder
+
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(scratch, "in")
+    _split_files(spark, f"{small_dir}/invoice_lines.parquet", source, [F.lit(True)])
+    query = streams.invoice_stream_financials(spark, source, scratch, continuous=True)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(os.path.join(stream_folder(scratch, "invoice_financials", source), "output")).toPandas()
+    want = Q.weekly_financials(spark, small_dir).toPandas()
+    assert compare(got[want.columns], want) == []
