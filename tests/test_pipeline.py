@@ -232,3 +232,21 @@ def test_continuous_invoice_stream(spark, small_dir):
     got = spark.read.parquet(os.path.join(stream_folder(scratch, "invoice_financials", source), "output")).toPandas()
     want = Q.weekly_financials(spark, small_dir).toPandas()
     assert compare(got[want.columns], want) == []
+
+
+def test_jobs_write_their_tables_and_reports(spark, small_dir):
+    from tidemark.session import output_path
+
+    expected = {
+        ("tables", "latest_scores"): Q.latest_scores,
+        ("tables", "behavioral_signals"): Q.connector_signals_export,
+        ("quarantine", "invoice_lines"): Q.invoice_line_rejects,
+        ("quarantine", "product_events"): Q.event_rejects,
+        ("reports", "rule_split_metrics"): Q.rule_split_metrics,
+        ("reports", "dataset_profile"): Q.dataset_profile,
+    }
+    for parts, query in expected.items():
+        returned = query(spark, small_dir).count()
+        path = output_path(spark, *parts)
+        stored = spark.read.json(path) if parts[0] == "reports" else spark.read.parquet(path)
+        assert stored.count() == returned, parts
