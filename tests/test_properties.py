@@ -57,3 +57,30 @@ def test_positions_are_a_permutation_in_order(spark, values, parts):
     by_pos = sorted(got, key=lambda r: r.position)
     assert [r.position for r in by_pos] == list(range(1, len(values) + 1))
     assert [(r.v, r.k) for r in by_pos] == sorted(((r.v, r.k) for r in got), key=lambda t: (-t[0], t[1]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.floats(allow_nan=False, allow_infinity=False, width=64).map(repr),
+            st.integers(min_value=-10**12, max_value=10**12).map(str),
+            st.sampled_from(["", " ", "n/a", "Infinity", "-inf", "1e999", "1.5.2", "+.5", " 7 "]),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_number_from_agrees_with_python_parsing(spark, texts):
+    import math
+    import re
+
+    from tidemark.functions.coerce import DECIMAL_TEXT, number_from
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.n for r in df.select(number_from("t").alias("n")).collect()]
+    for text, value in zip(texts, got):
+        t = text.strip()
+        want = float(t) if re.match(DECIMAL_TEXT, t) else 0.0
+        want = want if math.isfinite(want) else 0.0
+        assert value == want, text
