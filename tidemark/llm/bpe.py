@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.pieces import gather, split_pieces
+from tidemark.llm.pieces import gather, small_batches, split_pieces
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -170,7 +170,7 @@ def bpe_encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _loaded(source.value)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             counts, ids = vocabulary.encode(batch.column(1).to_pylist())
             offsets = np.concatenate([[0], np.cumsum(counts * 4)]).astype(np.int64)
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
@@ -183,11 +183,12 @@ def bpe_encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 def bpe_decode(encoded: DataFrame, id_column: str = "doc_id", ids_column: str = "ids", folder: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of the ids, to each encoded document."""
     source = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(encoded.sparkSession, folder))
+    place = encoded.columns.index(ids_column)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _loaded(source.value)
-        for batch in batches:
-            ids = batch.column(batch.schema.get_field_index(ids_column))
+        for batch in small_batches(batches, place):
+            ids = batch.column(place)
             texts = [vocabulary.decode(np.frombuffer(x.as_buffer(), "<u4")) if x.is_valid else None for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 

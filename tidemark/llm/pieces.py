@@ -12,11 +12,14 @@ an end-of-text mark) are pieces of their own wherever they occur.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from tidemark.llm.words import MULTIPLIER, _power_tables, mix
@@ -26,6 +29,9 @@ SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 # Code points handled at once; bounds the temporary arrays to about 100 MB.
 CHARS_AT_ONCE = 2_000_000
 
+# Bytes of text that a task encodes at once; bounds its memory, whatever size Arrow batches have.
+BATCH_BYTES = 8_000_000
+
 
 @dataclass
 class Pieces:
@@ -133,6 +139,18 @@ def split_pieces(texts: list[str], special: list[str]) -> Pieces:
     return Pieces(np.concatenate(counts), codes, strings)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds about ``size`` bytes in each, or one longer value."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        row = 0
+        while row < len(ends):
+            before = ends[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+
 def gather(lengths: np.ndarray, values: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate the lists ``codes`` out of lists stored end to end; also the new lengths."""
     starts = np.cumsum(lengths) - lengths

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import bpe_decode, bpe_encode
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.neighbours import nearest_vectors
 from tidemark.llm.quality import quality_report
+from tidemark.llm.repeated_passages import without_repeated_passages
+from tidemark.llm.similar_texts import similar_groups
+from tidemark.llm.toxicity import score_toxicity, train_toxicity
 from tidemark.llm.token_files import read_token_files, with_global_start, write_token_files
 
 
@@ -36,3 +40,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents each pass of the temperature mixture reads, and in which order."""
     return mix_sources(read_table(spark, data_dir, "documents"), ["doc_id", "source"])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, by a model learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_toxicity(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    scored = score_toxicity(docs, model, ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word sequences."""
+    return similar_groups(read_table(spark, data_dir, "documents"), length=3, percent=90)
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 50 words or more that an earlier document holds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    out = without_repeated_passages(docs).select("doc_id", "n_removed", words.alias("words"))
+    digest = F.sha2(F.encode(F.array_join("words", " "), "utf-8"), 256)
+    return out.select("doc_id", (F.size("words") + F.col("n_removed")).alias("n_words"), "n_removed", digest.alias("kept_sha256"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import read_vocabulary
-from tidemark.llm.pieces import gather, split_pieces
+from tidemark.llm.pieces import gather, small_batches, split_pieces
 from tidemark.llm.store import new_folder, stored
 
 SEQUENCE = 1024  # tokens per sequence
@@ -156,7 +156,7 @@ def write_token_files(docs: DataFrame, folder: str | None = None, id_column: str
         encoder = _encoder(source.value)
         dtype = np.dtype(np.uint16 if encoder.library.get_vocab_size() <= 1 << 16 else np.uint32)
         partition, number, file = TaskContext.get().partitionId(), 0, None
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             counts, ids = encoder.encode(batch.column(1).to_pylist())
             ends = np.cumsum(counts)
             index = []
@@ -191,12 +191,18 @@ def with_global_start(index: DataFrame) -> DataFrame:
     return index.join(offsets, "file").withColumn("start", F.col("before") + F.col("start_in_file")).drop("before")
 
 
+def small_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def read_token_files(index: DataFrame) -> DataFrame:
     """Add ``ids`` (little-endian unsigned 32-bit numbers) to each row of an index, from the files."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, file = None, None
-        for batch in batches:
+        for batch in small_rows(batches):
             places = [batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("file", "start_in_file", "n_tokens")]
             ids = []
             for name, start, count in zip(*places, strict=True):

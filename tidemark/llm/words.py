@@ -9,6 +9,7 @@ share a number with a probability of about 2^-64.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -29,13 +30,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _byte_values(lower: bool) -> np.ndarray:
-    """A random number for each byte; 0 for white space; capitals as small letters if asked."""
+@lru_cache(maxsize=4)
+def _byte_values(lower: bool, punctuation: bool) -> np.ndarray:
+    """A random number for each byte, 0 where words are parted; capitals as small letters if asked."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
     if lower:
         values[65:91] = values[97:123]
     values[[32, *range(9, 14)]] = 0
+    if not punctuation:
+        values[[b for b in range(128) if not chr(b).isalnum()]] = 0
     return values
 
 
@@ -45,34 +48,42 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _table_size(n: int) -> int:
+    return max(1 << max(n - 1, 1).bit_length(), CHARS_AT_ONCE)
+
+
 @lru_cache(maxsize=1)
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     base = 0xD1342543DE82EF95
     return _powers(base, n), _powers(pow(base, -1, 1 << 64), n)
 
 
-def _word_keys(data: np.ndarray, starts_of_texts: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """(words per text, fingerprint per word) of texts that lie one after another in ``data``."""
-    n = len(data)
-    size = max(1 << max(n - 1, 1).bit_length(), CHARS_AT_ONCE)
-    power, inverse = _power_tables(size)
-    values = _byte_values(lower)[data]
-    inside = values != 0
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    edge = starts_of_texts[starts_of_texts < n]
-    first[edge] = inside[edge]
-    starts = np.flatnonzero(first)
-    counts = np.diff(np.append(np.searchsorted(starts, starts_of_texts), len(starts)))
-    if not len(starts):
-        return counts, np.empty(0, np.uint64)
-    return counts, mix(np.add.reduceat(values * power[:n], starts) * inverse[starts])
-
-
-def word_batches(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first row, end row, words per text, fingerprint per word) for slices of ``texts``.
-
-    Null texts have no words. A slice holds about ``CHARS_AT_ONCE`` bytes, or one longer text.
+def _table_size(n: int) -> int:
+    return max(1 << max(n - 1, 1).bit_length(), CHARS_AT_ONCE)
+
+
+@dataclass
+class Words:
+    """The words of consecutive texts (rows ``first`` to ``end`` of an array)."""
+
+    first: int
+    end: int
+    data: np.ndarray  # the bytes of the texts, end to end
+    text_starts: np.ndarray  # where each text starts in ``data``
+    counts: np.ndarray  # words per text
+    starts: np.ndarray  # where each word starts in ``data``
+    keys: np.ndarray  # fingerprint of each word
+
+    def rows(self) -> np.ndarray:
+        """The text of each word, counted from 0."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+
+def read_words(texts: pa.Array, lower: bool = False, punctuation: bool = True) -> Iterator[Words]:
+    """The words of slices of ``texts``.
+
+    Null texts have no words. Without ``punctuation``, ASCII characters other than letters and
+    digits part words as well. A slice holds about ``CHARS_AT_ONCE`` bytes, or one longer text.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
@@ -81,11 +92,35 @@ def word_batches(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, in
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(ends, ends[row] + CHARS_AT_ONCE, "right")) - 1)
-        part = chars[ends[row] : ends[end]]
-        yield (row, end, *_word_keys(part, ends[row:end] - ends[row], lower))
+        part, text_starts = chars[ends[row] : ends[end]], ends[row:end] - ends[row]
+        values = _byte_values(lower, punctuation)[part]
+        inside = values != 0
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        edges = text_starts[text_starts < len(part)]
+        first[edges] = inside[edges]
+        starts = np.flatnonzero(first)
+        counts = np.diff(np.append(np.searchsorted(starts, text_starts), len(starts)))
+        keys = np.empty(0, np.uint64)
+        if len(starts):
+            power, inverse = _power_tables(_table_size(len(part)))
+            keys = mix(np.add.reduceat(values * power[: len(part)], starts) * inverse[starts])
+        yield Words(row, end, part, text_starts, counts, starts, keys)
         row = end
 
 
+def stems(words: Words, sizes: tuple[int, ...]) -> np.ndarray:
+    """Fingerprints of the first bytes of each word (read in small letters, without punctuation),
+    one row for each of ``sizes``; shorter words stay whole."""
+    if not len(words.starts):
+        return np.empty((len(sizes), 0), np.uint64)
+    values = _byte_values(True, False)[words.data]
+    lengths = np.add.reduceat((values != 0).astype(np.int64), words.starts)
+    power, inverse = _power_tables(_table_size(len(values)))
+    sums = np.append(np.uint64(0), np.cumsum(values * power[: len(values)], dtype=np.uint64))
+    return np.stack([mix((sums[words.starts + np.minimum(lengths, n)] - sums[words.starts]) * inverse[words.starts]) for n in sizes])
+
+
 def window_keys(words: np.ndarray, length: int) -> np.ndarray:
     """A fingerprint for each run of ``length`` consecutive words (across texts as well)."""
     n = len(words) - length + 1
