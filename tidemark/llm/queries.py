@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import bpe_decode, bpe_encode
+from tidemark.llm.language_model import score_documents
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.neighbours import nearest_vectors
 from tidemark.llm.quality import quality_report
@@ -68,3 +69,10 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     out = without_repeated_passages(docs).select("doc_id", "n_removed", words.alias("words"))
     digest = F.sha2(F.encode(F.array_join("words", " "), "utf-8"), 256)
     return out.select("doc_id", (F.size("words") + F.col("n_removed")).alias("n_words"), "n_removed", digest.alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document, by a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

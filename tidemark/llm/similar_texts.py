@@ -142,12 +142,13 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     Documents link when their sets of ``length``-word shingles, in small letters, have a Jaccard
     similarity of ``percent`` or more. ``component_id`` is the smallest id that links lead to.
     """
-    sets = stored(read_sets(docs, length, percent), "shingle-sets")
+    read_again = read_sets(docs, length, percent)  # cheaper than storing all keys
+    sets = stored(read_again.drop("keys"), "shingle-sets")
     classes = sets.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     classes = stored(classes, "shingle-classes")
 
     # Texts that share a key are tied to the one before them.
-    firsts = sets.join(classes.select("first", "copies"), F.col("doc_id") == F.col("first"))
+    firsts = read_again.select("doc_id", "keys").join(classes.select("first"), F.col("doc_id") == F.col("first"))
     index = firsts.select("first", F.explode(F.array_distinct("keys")).alias("key"))
     before = F.lag("first").over(Window.partitionBy("key").orderBy("first"))
     ties = index.select(F.col("first").alias("a"), before.alias("b")).where("b is not null")
@@ -169,8 +170,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
                 yield pa.RecordBatch.from_arrays([*batch.slice(words.first, len(words.counts)).columns[:-1], lists], [*batch.schema.names[:-1], "shingles"])
 
     needed = members.select("first").join(docs.select(F.col("doc_id").alias("first"), "text"), "first")
-    read_again = needed.mapInArrow(read, "first bigint, shingles array<bigint>")
-    filled = cells.join(read_again, "first").groupBy("component", "low", "high").agg(F.collect_list(F.struct("first", "part", "copies", "shingles")).alias("sets"))
+    whole_sets = needed.mapInArrow(read, "first bigint, shingles array<bigint>")
+    filled = cells.join(whole_sets, "first").groupBy("component", "low", "high").agg(F.collect_list(F.struct("first", "part", "copies", "shingles")).alias("sets"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
