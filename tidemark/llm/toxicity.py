@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.words import read_words, stems
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 8_000
 LEAST_TEXTS = 4  # texts that must hold a word before it counts
 LEAST_DEVIATION = 5.0  # standard errors between its rates in both kinds of texts
 RIDGE = 0.3
