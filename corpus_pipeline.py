@@ -7,6 +7,8 @@ result is written as Parquet below ``spark.checkpoint.dir`` and read again by th
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,18 @@ from tidemark.llm.similar_texts import similar_groups
 from tidemark.llm.store import stored
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def safely_named(stage: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Apply ``stage`` while further columns have names that it can't use itself."""
+    others = {c: f"further_{i}" for i, c in enumerate(docs.columns) if c not in COLUMNS}
+    return stage(docs.withColumnsRenamed(others)).withColumnsRenamed({new: old for old, new in others.items()})
+
+
 def sound_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rule and the quality thresholds of their language and source."""
-    return quality_report(docs, docs.columns).where("kept").select(*docs.columns)
+    return safely_named(lambda d: quality_report(d, d.columns).where("kept").select(*d.columns), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,14 +42,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def unrepeated_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the long passages that an earlier document holds."""
-    cut = without_repeated_passages(docs)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars).select(*docs.columns)
+    return safely_named(lambda d: without_repeated_passages(d).withColumn("n_chars", n_chars).select(*d.columns), docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document once, and those of small sources again as far as the mixture asks for it."""
-    return mix_sources(docs, docs.columns).select(*docs.columns)
+    return safely_named(lambda d: mix_sources(d, d.columns).select(*d.columns), docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import shutil
@@ -170,23 +171,55 @@ def test_output_contract_field_missing_fails(spark, small_dir):
         G.check_output_contract(signals, p.resolved_mappings)
 
 
-def test_skew_split_join_equals_plain_join(spark, small_dir):
-    from tidemark.operators.joins import skew_split_join
+def test_hot_customer_joins_like_others_when_its_partition_is_split(spark, small_dir):
+    from tidemark.operators.financials import weekly_from_partials
 
     p = ScoringPipeline.from_dir(spark, small_dir)
-    partials = p.financial.partials
-    assignment = p.financial.assignment
-    weights = assignment.select("customer_id", F.col("partial_rows").alias("rows"))
-    dimension = assignment.select("customer_id", "company_id")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    want = p.financial.weekly.toPandas()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        for max_hot in (1, 10, 1000):
-            got = skew_split_join(partials, dimension, "customer_id", weights, max_hot=max_hot, row_limit=0).toPandas()
-            want = partials.join(dimension, "customer_id").toPandas()
-            assert compare(got[want.columns], want) == []
+        got = weekly_from_partials(p.financial.partials, p.financial.assignment).toPandas()
+        assert compare(got[want.columns], want) == []
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_session_end_rule_is_decided_per_company(spark):
+    from tidemark.operators.signals import weekly_from_user_partials
+
+    def partial(company, ends, end_sum, end_n, all_sum, all_n, has_end):
+        return (company, datetime.date(2024, 1, 1), "u1", "duration_seconds", has_end, 3, 2, 1, ends, 0, 0, end_sum, end_n, all_sum, all_n)
+
+    columns = "company_id string, week_start date, user_id string, duration_property string, has_end_event boolean, champion_min_sessions int, events long, session_starts long, session_ends long, accepted long, rejected long, end_duration_sum double, end_duration_n long, all_duration_sum double, all_duration_n long"
+    rows = [
+        partial("occurs", 1, 30.0, 1, 50.0, 2, True),  # its end event occurs: only that one counts
+        partial("never", 0, 0.0, 0, 40.0, 2, True),  # named, but never occurs: all events count
+        partial("unnamed", 0, 0.0, 0, 12.0, 3, False),
+    ]
+    got = {r.company_id: r.avg_session_duration for r in weekly_from_user_partials(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {"occurs": 30.0, "never": 20.0, "unnamed": 4.0}
+    whole = {r.company_id: r.avg_session_duration for r in weekly_from_user_partials(spark.createDataFrame(rows, columns), end_rule="input").collect()}
+    assert whole == {"occurs": 30.0, "never": None, "unnamed": 4.0}
+
+
+def test_white_space_of_any_kind_is_trimmed(spark):
+    from tidemark.functions import coerce as C
+
+    df = spark.createDataFrame([("\t\u00a0Acme\n", " \n12.5\t", "\u00a0TRUE\n", "a,\tb\n,\u00a0")], "name string, number string, flag string, sources string")
+    row = df.select(C.text_from("name"), C.number_from("number"), C.boolean_from("flag"), C.sources_from("sources")).first()
+    assert tuple(row) == ("Acme", 12.5, True, ["a", "b"])
+
+
+def test_latest_week_of_the_trend_equals_the_score_records(spark, small_dir):
+    trend = Q.trend_records(spark, small_dir)
+    weeks = [r.week_start for r in trend.select("week_start").collect()]
+    assert weeks == sorted(weeks)
+    latest = trend.where(F.col("week_start") == max(weeks)).drop("week_start").toPandas()
+    assert compare(latest, Q.score_records(spark, small_dir).toPandas()[latest.columns]) == []
 
 
 def test_portfolio_laws(spark, small_dir):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import col, is_finite
+from tidemark.functions.expressions import col, is_finite, strip
 
 # Decimal text with optional sign, fraction and exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -17,7 +17,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def nullable_number_from(text: str | Column) -> Column:
     """The trimmed text as a finite double; NULL when blank, malformed or not finite."""
-    t = F.trim(col(text))
+    t = strip(col(text))
     parsed = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
     return F.when(is_finite(parsed), parsed)
 
@@ -35,17 +35,17 @@ def tier_from(text: str | Column) -> Column:
 
 def boolean_from(text: str | Column) -> Column:
     """True exactly when the trimmed text is 'true' in any case."""
-    return F.coalesce(F.lower(F.trim(col(text))) == F.lit("true"), F.lit(False))
+    return F.coalesce(F.lower(strip(col(text))) == F.lit("true"), F.lit(False))
 
 
 def sources_from(text: str | Column) -> Column:
     """A comma-separated list: items trimmed, empty items dropped, order kept."""
     parts = F.split(F.coalesce(col(text), F.lit("")), ",")
-    return F.filter(F.transform(parts, lambda x: F.trim(x)), lambda x: x != "")
+    return F.filter(F.transform(parts, lambda x: strip(x)), lambda x: x != "")
 
 
 def text_from(text: str | Column, default: str | None = None) -> Column:
     """Trimmed text; empty text counts as absent."""
-    t = F.trim(col(text))
+    t = strip(col(text))
     value = F.when(t != "", t)
     return value if default is None else F.coalesce(value, F.lit(default))

@@ -17,6 +17,15 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# All characters that Unicode counts as white space, and the byte order mark.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
+
+
+def strip(text: str | Column) -> Column:
+    """Text without white space at both ends."""
+    return F.trim(col(text), F.lit(WHITE_SPACE))
+
+
 def div0(a: str | Column, b: str | Column) -> Column:
     """a / b, and 0 where the quotient is undefined (zero or NULL divisor)."""
     return F.coalesce(F.try_divide(col(a), col(b)), F.lit(0.0))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import cents_to_amount, clip, div0, money_cents, relative_change, week_start
 from tidemark.functions.ranking import global_position
-from tidemark.operators.joins import join_dimension, skew_split_join
 from tidemark.session import cut_lineage
 
 COMPANY_COUNT = 80
@@ -190,12 +189,8 @@ def invoice_partials(revenue: DataFrame) -> DataFrame:
 def weekly_from_partials(partials: DataFrame, assignment: DataFrame) -> DataFrame:
     """Per (company, week) measures from invoice partials and a customer-to-company table."""
     dimension = assignment.select("customer_id", "company_id")
-    if "partial_rows" in assignment.columns:
-        weights = assignment.select("customer_id", F.col("partial_rows").alias("rows"))
-        # Aggregated twice below (per customer and per invoice): written once if shuffled.
-        tagged = skew_split_join(partials, dimension, "customer_id", weights, materialize_shuffled=True)
-    else:
-        tagged = join_dimension(partials, dimension, "customer_id")
+    # Spark broadcasts a small table by its size, and splits the partition of a hot customer.
+    tagged = partials.join(dimension, "customer_id")
     per_customer = tagged.groupBy("company_id", "week_start", "customer_id").agg(
         F.sum("gross_cents").alias("gross_cents"),
         F.sum("net_cents").alias("net_cents"),

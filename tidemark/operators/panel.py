@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import join_dimension
 
 KEY = ["company_id", "week_start"]
 
@@ -70,5 +69,5 @@ def scoring_panel(financial: DataFrame, signals: DataFrame, feedback: DataFrame,
         financial.join(sig, KEY, "left")
         .join(latest_feedback(feedback), KEY, "left")
     )
-    joined = join_dimension(joined, segments, "company_id", "left")
+    joined = joined.join(segments, "company_id", "left")
     return joined.withColumn("regeneration_rate", F.lit(1.0) - F.col("acceptance_rate"))

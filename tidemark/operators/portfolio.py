@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.coerce import boolean_from, number_from, text_from
 from tidemark.functions.ranking import global_position
-from tidemark.functions.expressions import is_finite, round2_half_even, round_cents_half_up
-from tidemark.operators.joins import join_dimension
+from tidemark.functions.expressions import is_finite, round2_half_even, round_cents_half_up, strip
 from tidemark.operators.scorecard import ADVANCE_RATES, CREDIT_ACTIONS
 
 DEMO_CATEGORY = "Demo company"
@@ -52,8 +51,8 @@ def chosen_names(names: DataFrame) -> DataFrame:
     """Per company id, the usable map row with the latest update (ties: larger name)."""
     trimmed = names.select(
         "company_id",
-        F.trim("company_name").alias("name"),
-        F.trim("company_category").alias("category"),
+        strip("company_name").alias("name"),
+        strip("company_category").alias("category"),
         "updated_at",
     ).where(F.col("company_id").isNotNull() & F.col("name").isNotNull() & (F.col("name") != ""))
     # Latest update first, then the larger name; the category breaks any remaining tie.
@@ -69,7 +68,7 @@ def chosen_names(names: DataFrame) -> DataFrame:
 
 def enrich_names(companies: DataFrame, names: DataFrame) -> DataFrame:
     """Display name and category per company, from the map or falling back to the id."""
-    joined = join_dimension(companies.select("company_id"), chosen_names(names), "company_id", "left")
+    joined = companies.select("company_id").join(chosen_names(names), "company_id", "left")
     return joined.select(
         "company_id",
         F.coalesce("company_name", "company_id").alias("company_name"),
@@ -80,7 +79,7 @@ def enrich_names(companies: DataFrame, names: DataFrame) -> DataFrame:
 
 def with_names(df: DataFrame, enriched: DataFrame) -> DataFrame:
     """Adds company_name and company_category; ids without an entry fall back to id / demo."""
-    joined = join_dimension(df, enriched.select("company_id", "company_name", "company_category"), "company_id", "left")
+    joined = df.join(enriched.select("company_id", "company_name", "company_category"), "company_id", "left")
     return joined.withColumn("company_name", F.coalesce("company_name", "company_id")).withColumn(
         "company_category", F.coalesce("company_category", F.lit(DEMO_CATEGORY))
     )
@@ -88,7 +87,7 @@ def with_names(df: DataFrame, enriched: DataFrame) -> DataFrame:
 
 def clean_list(c: Column) -> Column:
     """Items trimmed, empty items dropped, order kept."""
-    return F.filter(F.transform(c, lambda x: F.trim(x)), lambda x: x.isNotNull() & (x != ""))
+    return F.filter(F.transform(c, lambda x: strip(x)), lambda x: x.isNotNull() & (x != ""))
 
 
 # latest scores ---------------------------------------------------------------------------
@@ -99,7 +98,7 @@ def order_latest(df: DataFrame) -> DataFrame:
 def score_records(latest: DataFrame, enriched: DataFrame, resolved_mappings: DataFrame) -> DataFrame:
     sources = resolved_mappings.select("company_id", clean_list(F.col("analytics_sources")).alias("data_sources"))
     rec = with_names(latest, enriched)
-    rec = join_dimension(rec, sources, "company_id", "left")
+    rec = rec.join(sources, "company_id", "left")
     return rec.select(
         "company_id",
         "company_name",
@@ -454,12 +453,12 @@ def application_records(applications: DataFrame, names: DataFrame) -> DataFrame:
         "application_id",
         F.coalesce("company_id", F.lit("unknown")).alias("company_id"),
         text_from("company_name").alias("_own"),
-        F.trim("company_identity_note").alias("company_identity_note"),
+        strip("company_identity_note").alias("company_identity_note"),
         number_from("arr").alias("arr"),
         boolean_from("behavioral_consent").alias("behavioral_consent"),
         "submission_date",
     )
-    joined = join_dimension(apps, picked, "company_id", "left")
+    joined = apps.join(picked, "company_id", "left")
     return joined.select(
         "application_id",
         "company_id",

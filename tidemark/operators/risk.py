@@ -48,7 +48,6 @@ NUMERIC_FEATURES = [
 ]
 CATEGORY = "company_segment"
 UNKNOWN_CATEGORY = "unknown"
-MAX_CATEGORIES = 1000
 MIN_WEEKS = 10
 TRAIN_SHARE, VALIDATION_SHARE = 0.70, 0.85
 L2_STRENGTH = 0.02
@@ -147,10 +146,7 @@ def fit_feature_prep(train: DataFrame, candidates: list[str] = NUMERIC_FEATURES)
     for f in numeric:
         s = moments[f"s_{f}"]
         scales[f] = 1.0 if s is None or s == 0 or math.isnan(s) else float(s)
-    # Indicators are one column each, so the category list is bounded before it is collected.
-    seen = train.select(F.coalesce(F.col(CATEGORY), F.lit(UNKNOWN_CATEGORY))).distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(seen) > MAX_CATEGORIES:
-        raise ValueError(f"{CATEGORY} has more than {MAX_CATEGORIES} values in the train rows")
+    seen = train.select(F.coalesce(F.col(CATEGORY), F.lit(UNKNOWN_CATEGORY))).distinct().collect()  # one coefficient each
     cats = sorted(r[0] for r in seen)
     return FeaturePrep(numeric, medians, means, scales, cats, [f"{CATEGORY}_{c}" for c in cats])
 

@@ -1,7 +1,7 @@
 """Raw product events to weekly behavioural signals.
 
 Each company's events are classified by its own event mapping (a dimension of one row per
-company, broadcast after a size check). All weekly counts, the champion rate and the mean
+company). All weekly counts, the champion rate and the mean
 session duration come from one fused two-level aggregation: events are summed to
 (company, week, user) and then to (company, week). No distinct aggregate and no self-join
 is needed, and the partial aggregation absorbs a company that holds a large share of events.
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import blank_to_null, div0, relative_change, week_start
-from tidemark.operators.joins import join_dimension
 
 DEFAULT_SESSION_START = "session_start"
 DEFAULT_DURATION_PROPERTY = "duration_seconds"
@@ -103,7 +102,7 @@ def _flag_columns(df: DataFrame) -> list[Column]:
 def classify_with_mapping(events: DataFrame, resolved: DataFrame) -> DataFrame:
     """Events with each company's mapping columns and the four flags."""
     mapping = resolved.select("company_id", *MAPPING_COLUMNS[:6])
-    joined = _with_defaults(join_dimension(placeable_events(events), mapping, "company_id", "left"))
+    joined = _with_defaults(placeable_events(events).join(mapping, "company_id", "left"))
     return joined.select(
         "*",
         week_start("timestamp").alias("week_start"),
@@ -186,11 +185,11 @@ def combine_user_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*USER_PARTIAL_KEYS).agg(*[F.sum(m).alias(m) for m in USER_PARTIAL_MEASURES])
 
 
-def signals_from_user_partials(partials: DataFrame, end_rule: str = "input") -> DataFrame:
+def signals_from_user_partials(partials: DataFrame, end_rule: str = "company") -> DataFrame:
     return signal_fields(with_duration_change(weekly_from_user_partials(partials, end_rule)))
 
 
-def weekly_from_user_partials(partials: DataFrame, end_rule: str = "input") -> DataFrame:
+def weekly_from_user_partials(partials: DataFrame, end_rule: str = "company") -> DataFrame:
     """Weekly counts, champion rate and mean duration from (company, week, user) partials.
 
     The duration rule: only session-end events count when the company names a session-end
@@ -222,7 +221,7 @@ def weekly_from_user_partials(partials: DataFrame, end_rule: str = "input") -> D
         anywhere = partials.select(F.coalesce(F.sum("session_ends") > 0, F.lit(False))).scalar()
         weekly = weekly.withColumn("uses_session_end", F.col("has_end_event") & anywhere)
     else:
-        flags = partials.groupBy("company_id").agg((F.sum("session_ends") > 0).alias("uses_session_end"))
+        flags = partials.groupBy("company_id").agg((F.bool_or("has_end_event") & (F.sum("session_ends") > 0)).alias("uses_session_end"))
         weekly = weekly.join(flags, "company_id")
     avg_duration = (
         F.when(~F.col("duration_property").isin(*DURATION_COLUMNS), F.lit(None).cast("double"))
@@ -278,7 +277,7 @@ def weekly_signals_per_company(events: DataFrame, mappings: DataFrame) -> DataFr
 def weekly_signals_one_mapping(events: DataFrame, mappings: DataFrame, company_id: str) -> DataFrame:
     resolved = event_mapping(mappings)
     classified = classify_with_single_mapping(events, resolved, company_id)
-    weekly = weekly_from_user_partials(user_week_partials(classified))
+    weekly = weekly_from_user_partials(user_week_partials(classified), end_rule="input")
     return signal_fields(with_duration_change(weekly))
 
 
@@ -302,7 +301,7 @@ def check_output_contract(signals: DataFrame, resolved: DataFrame) -> None:
 def connector_export(signals: DataFrame, resolved: DataFrame, identity_note: str) -> DataFrame:
     """The eleven-column export: the eight fields plus note, sources and source tag."""
     sources = resolved.select("company_id", F.array_join("analytics_sources", ",").alias("data_sources"))
-    joined = join_dimension(signals, sources, "company_id", "left")
+    joined = signals.join(sources, "company_id", "left")
     return joined.select(
         "company_id",
         F.lit(identity_note).alias("company_identity_note"),

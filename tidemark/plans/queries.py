@@ -264,6 +264,14 @@ def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(_pipe(spark, data_dir))
 
 
+def trend_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard score record of every company for every week, oldest week first."""
+    p = _pipe(spark, data_dir)
+    records = P.score_records(p.scored_panel, P.enrich_names(p.companies, p.names), p.resolved_mappings)
+    rest = [c for c in records.columns if c != "company_id"]
+    return records.select("company_id", F.col("scoring_date").alias("week_start"), *rest).orderBy("week_start")
+
+
 def ranked_scores(spark: SparkSession, data_dir: str, key: str = "score", direction: str = "desc") -> DataFrame:
     return P.ranked_scores(_records(_pipe(spark, data_dir)), key, direction)
 

@@ -154,7 +154,7 @@ champ AS (
   FROM wec w LEFT JOIN champ0 USING (company_id, week_start)
 ),
 has_end AS (
-  SELECT company_id, bool_or(end_configured) AND (SELECT coalesce(bool_or(is_session_end), false) FROM classified) AS has_end
+  SELECT company_id, bool_or(end_configured) AND coalesce(bool_or(is_session_end), false) AS has_end
   FROM classified GROUP BY company_id
 ),
 dur AS (

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import coerce as C
-from tidemark.operators.joins import join_dimension
 from tidemark.operators.portfolio import DEMO_CATEGORY, chosen_names
 
 SERVING_TABLES = ["score_records", "trend_records", "application_records", "behavioral_records", "financial_records"]
@@ -54,7 +53,7 @@ def write_serving_tables(tables: dict[str, DataFrame], folder: str) -> dict[str,
 def _named(df: DataFrame, names: DataFrame) -> DataFrame:
     """Map name and category beat the row's own; then the id and 'Demo company'."""
     picked = chosen_names(names).select("company_id", F.col("company_name").alias("_map_name"), F.col("company_category").alias("_map_cat"))
-    joined = join_dimension(df, picked, "company_id", "left")
+    joined = df.join(picked, "company_id", "left")
     own_name = C.text_from("company_name")
     own_cat = C.text_from("company_category")
     return joined.withColumn("company_name", F.coalesce("_map_name", own_name, "company_id")).withColumn(
