@@ -618,7 +618,13 @@ SINGLE_MAPPING_SIGNAL_CTES = SIGNAL_CTES.replace(
     "FROM product_events e LEFT JOIN resolved r USING (company_id)",
     "FROM product_events e LEFT JOIN (SELECT * EXCLUDE (company_id) FROM resolved WHERE company_id = 'co_017') r ON TRUE",
 )
-WEEKLY_SIGNALS_SQL = _with(SINGLE_MAPPING_SIGNAL_CTES) + "SELECT * FROM signals"
+# With one mapping for all events, a session-end event anywhere in the input decides for every company.
+WEEKLY_SIGNALS_SQL = _with(
+    SINGLE_MAPPING_SIGNAL_CTES.replace(
+        "coalesce(bool_or(is_session_end), false) AS has_end",
+        "(SELECT coalesce(bool_or(is_session_end), false) FROM classified) AS has_end",
+    )
+) + "SELECT * FROM signals"
 APPLICATION_QUEUE_SQL = _with(FINANCIAL_CTES, SIGNAL_CTES, PANEL_CTES, NAMES_CTES, APPS_CTE) + """
 SELECT a.application_id, a.company_id, a.company_name, a.arr, l.capital_ready_rule_score, l.rule_tier, l.advance_rate_applied
 FROM apps a LEFT JOIN latest l USING (company_id)
