@@ -59,7 +59,7 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
                 fresh = np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))[: len(rows)]
                 first = np.flatnonzero(fresh)
                 n = np.diff(np.append(first, len(rows)))
-                texts = batch.slice(words.first, len(counts)).take(pa.array(columns[0][first]))
+                texts = batch.select(["doc_id", "trains"]).slice(words.first, len(counts)).take(pa.array(columns[0][first]))
                 arrays = [pa.array(c[first].view(np.int64)) for c in columns[1:]]
                 yield pa.RecordBatch.from_arrays([texts.column(0), texts.column(1), *arrays, pa.array(n, pa.int64())], ["doc_id", "trains", *contexts, "word", "n"])
 
