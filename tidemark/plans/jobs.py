@@ -68,7 +68,24 @@ PUBLISHED_COLUMNS = [
     "mrr_change_pct",
 ]
 TARGET = "bad_outcome_8w"
+
+# Everything that scoring needs: fill values, scaling, segments and coefficients.
+SAVED_MODEL = (
+    "model_type string, features array<string>, target string, train_end string, validation_end string, "
+    "numeric array<string>, medians map<string,double>, means map<string,double>, scales map<string,double>, "
+    "categories array<string>, indicator_names array<string>, coefficients map<string,double>, intercept double"
+)
 KEY = ["company_id", "week_start"]
+SCORE_COLUMNS = [
+    *KEY,
+    "capital_ready_rule_score",
+    "ml_bad_outcome_probability_8w",
+    "ml_health_score",
+    "capital_ready_score",
+    "final_tier",
+    "final_credit_action",
+    "final_advance_rate",
+]
 
 
 def panel_columns(labelled: DataFrame) -> DataFrame:
@@ -110,8 +127,14 @@ def train_and_publish_scores(
 
     fit.model.write().overwrite().save(model_path + "/model")
     meta = spark.createDataFrame(
-        [("logistic_regression", prep.feature_names, TARGET, str(bounds.train_end), str(bounds.val_end))],
-        "model_type string, features array<string>, target string, train_end string, validation_end string",
+        [
+            (
+                "logistic_regression", prep.feature_names, TARGET, str(bounds.train_end), str(bounds.val_end),
+                prep.numeric, prep.medians, prep.means, prep.scales, prep.categories, prep.indicator_names,
+                fit.coefficients, fit.intercept,
+            )
+        ],
+        SAVED_MODEL,
     )
     io.write_json_report(meta, model_path + "/metadata")
 
@@ -129,5 +152,21 @@ def load_published_model(spark: SparkSession, model_path: str):
     """The saved 8-week model and its metadata row (type, features, target, split ends)."""
     from pyspark.ml.classification import LogisticRegressionModel
 
-    meta = spark.read.json(model_path + "/metadata").first()
+    meta = spark.read.schema(SAVED_MODEL).json(model_path + "/metadata").first()
     return LogisticRegressionModel.load(model_path + "/model"), meta
+
+
+def score_with_saved_model(spark: SparkSession, panel: DataFrame, model_path: str, scores_path: str) -> DataFrame:
+    """Score every row of ``panel`` with a saved model, without fitting anything, and write the scores.
+
+    A segment that the model doesn't know has no indicator set. Raises ``ValueError`` with the names
+    of the features that the panel lacks.
+    """
+    meta = spark.read.schema(SAVED_MODEL).json(model_path + "/metadata").first()
+    missing = [c for c in [*meta.numeric, R.CATEGORY] if c not in panel.columns]
+    if missing:
+        raise ValueError(f"the panel lacks features of the saved model: {', '.join(missing)}")
+    prep = R.FeaturePrep(meta.numeric, meta.medians, meta.means, meta.scales, meta.categories, meta.indicator_names)
+    fit = R.LogisticFit(meta.features, meta.coefficients, meta.intercept)
+    scored = S.with_blended_score(panel.withColumn("ml_bad_outcome_probability_8w", R.probability_expr(prep, fit)))
+    return io.write_table(scored.select(*SCORE_COLUMNS), scores_path)

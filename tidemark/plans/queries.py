@@ -555,6 +555,15 @@ def train_and_publish_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the risk model, then score the whole stored panel from the saved files alone."""
+    from tidemark.plans import jobs
+
+    train_and_publish_scores(spark, data_dir)
+    panel = jobs.read_panel(spark, output_path(spark, "tables", "scoring_panel"))
+    return jobs.score_with_saved_model(spark, panel, output_path(spark, "models", "risk_8w"), output_path(spark, "tables", "saved_model_scores"))
+
+
 # streams --------------------------------------------------------------------------------------
 def invoice_stream_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.streaming import jobs as streams
