@@ -58,10 +58,6 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(base, n), _powers(pow(base, -1, 1 << 64), n)
 
 
-def _table_size(n: int) -> int:
-    return max(1 << max(n - 1, 1).bit_length(), CHARS_AT_ONCE)
-
-
 @dataclass
 class Words:
     """The words of consecutive texts (rows ``first`` to ``end`` of an array)."""
