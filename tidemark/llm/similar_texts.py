@@ -1,10 +1,9 @@
 """Joins texts whose sets of word sequences (shingles) have a high Jaccard similarity.
 
-Two texts that link can differ in a limited number of shingles only. Each set is therefore dealt
-by hash into slightly more stretches than that number, so linked texts have at least one stretch
-in common. The combination of all shingles of a stretch is an index key: frequent shingles don't
-gather unrelated texts, since all shingles of the stretch must agree. Sets of a few shingles use
-their first ones as single keys instead (see ``index_keys``).
+The index keys of a set are combinations of a few of its shingles, each the first one in a random
+order of its own. A single shingle may be frequent; a combination gathers only texts that have much
+in common. The number of keys depends on the similarity, not on the length of a text, and is such
+that two sets right at the limit share none with a chance below 10^-7.
 
 Texts with equal sets are joined first and go on as one. Texts that share a key, directly or over
 others, form a group, and only within a group are the whole sets compared, exactly. A large group
@@ -17,7 +16,9 @@ way; null texts are empty; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,8 @@ from tidemark.llm.pieces import gather
 from tidemark.llm.store import stored
 from tidemark.llm.words import MULTIPLIER, Words, mix, read_words, window_keys
 
-FEW = 16  # shingles up to which a set is indexed by single ones
-BAND = 1.5  # largest size over smallest size in a band
-SLACK, LEAST_STRETCHES = 1.1, 12  # stretches: so many times the possible differences, and these
+SHARED = 0.4  # least chance that a combination agrees for two sets right at the limit
+MISSED = 1e-7  # accepted chance that two such sets agree in no combination
 GROUP_SHINGLES = 1_000_000  # a larger group is compared in parts
 
 
@@ -54,41 +54,32 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[fresh], keys[fresh]
 
 
-def index_keys(rows: np.ndarray, keys: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, index key) pairs for texts given by their sets, in the order of texts.
+@lru_cache(maxsize=4)
+def key_plan(percent: int) -> tuple[int, int]:
+    """(shingles in a combination, combinations) to index for a similarity of ``percent``.
 
-    Sets of n and m shingles with a similarity of t or more differ in at most
-    (n + m) * (1 - t) / (1 + t) shingles. Sizes fall into bands, each with its own number of
-    stretches; a set that may link with a larger one of the next band is indexed there too.
-    Stretches are slightly more than the possible differences, as some may be empty. For sets over
-    ``FEW`` shingles the chance that every filled stretch differs is below 10^-7, even for a pair
-    right at the limit. Smaller sets share one of their first n - ceil(n * t) + 1 shingles.
+    Two sets of similarity t agree in one combination of k shingles with a chance of t^k, so the
+    number of combinations follows from the accepted chance that all of them differ.
     """
-    sizes = np.bincount(rows, minlength=texts)
-    t = percent / 100
-    hashes = mix(keys)
-    order = np.lexsort((hashes, rows))
-    rows, hashes = rows[order], hashes[order]
-    place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    own = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
-    next_one = np.floor(np.log(np.maximum(sizes, 1) / t) / np.log(BAND) + 1e-9).astype(np.int64)
-    first = sizes - (sizes * percent + 99) // 100 + 1
-    few = sizes <= FEW / t
-    single = few[rows] & (place < first[rows])
-    found = [(rows[single], mix(hashes[single]))]
-    for band, indexed in ((own, sizes > FEW), (next_one, (sizes > FEW) & (next_one > own))):
-        chosen = indexed[rows]
-        at, values = rows[chosen], hashes[chosen]
-        differences = 2 * BAND ** (band + 1.0) * (1 - t) / (1 + t)
-        stretches = (SLACK * differences).astype(np.int64) + LEAST_STRETCHES
-        stretch = ((values >> np.uint64(32)) * stretches[at].astype(np.uint64)) >> np.uint64(32)
-        starts = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (stretch[1:] != stretch[:-1]))[: len(at)])
-        if len(starts):
-            combined = np.add.reduceat(mix(values + MULTIPLIER), starts)
-            found.append((at[starts], mix(combined + stretch[starts] * MULTIPLIER + band[at[starts]].astype(np.uint64))))
-    rows, keys = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(rows, kind="stable")
-    return rows[order], keys[order]
+    t = min(percent / 100, 0.99)
+    size = max(1, int(math.log(SHARED) / math.log(t)))
+    return size, math.ceil(math.log(MISSED) / math.log(1 - t**size))
+
+
+def index_keys(edges: np.ndarray, shingles: np.ndarray, percent: int) -> np.ndarray:
+    """One row of index keys for each set; ``edges`` are where the (non-empty) sets start.
+
+    Each key combines the first shingles of the set in several random orders.
+    """
+    size, count = key_plan(percent)
+    keys = np.empty((len(edges), count), np.uint64)
+    orders = mix(np.arange(1, size * count + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
+    for i in range(count if len(edges) else 0):
+        key = np.full(len(edges), i, np.uint64)
+        for order in orders[i * size : (i + 1) * size]:
+            key = mix(key * MULTIPLIER + np.minimum.reduceat(shingles * order, edges))
+        keys[:, i] = key
+    return keys
 
 
 def read_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -103,15 +94,32 @@ def read_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 edges = np.concatenate([[0], np.cumsum(sizes)])
                 sums = [np.append(np.uint64(0), np.cumsum(mix(keys + salt), dtype=np.uint64)) for salt in (np.uint64(0), MULTIPLIER)]
                 prints = np.stack([x[edges[1:]] - x[edges[:-1]] for x in sums], axis=1)
-                at, index = index_keys(rows, keys, texts, percent)
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=texts))]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(index.view(np.int64)))
+                filled = sizes > 0
+                index = index_keys(edges[:-1][filled], keys, percent)
+                offsets = np.concatenate([[0], np.cumsum(filled * index.shape[1])]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(index.ravel().view(np.int64)))
                 columns = [batch.column(0).slice(words.first, texts), pa.array(sizes, pa.int64()), pa.array([p.tobytes() for p in prints], pa.binary()), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "keys"])
 
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, n_shingles bigint, set_key binary, keys array<bigint>")
 
 
+def tie_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn (doc_id, keys) into (a, b, key): texts to look up by key, and ties found already.
+
+    Of the texts of a batch that share a key only one is looked up, the others are tied to it, so
+    a key that very many texts share has few rows in the index.
+    """
+    for batch in batches:
+        lists = batch.column(1)
+        ids = np.repeat(batch.column(0).to_numpy(), np.diff(lists.offsets.to_numpy()))
+        keys, first, group = np.unique(lists.flatten().to_numpy(), return_index=True, return_inverse=True)
+        ties = np.unique(np.stack([ids, ids[first][group]]), axis=1)
+        ties = ties[:, ties[0] != ties[1]]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.nulls(len(keys), pa.int64()), pa.array(keys)], ["a", "b", "key"])
+        yield pa.RecordBatch.from_arrays([pa.array(ties[0]), pa.array(ties[1]), pa.nulls(ties.shape[1], pa.int64())], ["a", "b", "key"])
+
+
 def compare_sets(sizes: np.ndarray, shingles: np.ndarray, parts: np.ndarray, copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(first linked text in order, links) for each set; links between equal parts count only
     if all sets are of one part."""
@@ -142,16 +150,16 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     Documents link when their sets of ``length``-word shingles, in small letters, have a Jaccard
     similarity of ``percent`` or more. ``component_id`` is the smallest id that links lead to.
     """
-    read_again = read_sets(docs, length, percent)  # cheaper than storing all keys
-    sets = stored(read_again.drop("keys"), "shingle-sets")
+    sets = stored(read_sets(docs, length, percent), "shingle-sets")
     classes = sets.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     classes = stored(classes, "shingle-classes")
 
     # Texts that share a key are tied to the one before them.
-    firsts = read_again.select("doc_id", "keys").join(classes.select("first"), F.col("doc_id") == F.col("first"))
-    index = firsts.select("first", F.explode(F.array_distinct("keys")).alias("key"))
-    before = F.lag("first").over(Window.partitionBy("key").orderBy("first"))
-    ties = index.select(F.col("first").alias("a"), before.alias("b")).where("b is not null")
+    firsts = sets.join(classes.select("first"), F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", "keys")
+    index = stored(firsts.mapInArrow(tie_batch, "a bigint, b bigint, key bigint"), "shingle-index")
+    before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
+    ties = index.where("b is null").select("a", before.alias("b")).where("b is not null")
+    ties = ties.unionByName(index.where("b is not null").select("a", "b"))
     groups = stored(components(ties), "shingle-groups")
 
     members = groups.join(classes, F.col("node") == F.col("first")).select("first", "component", "n_shingles", "copies")
@@ -161,25 +169,17 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     cells = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     cells = cells.select("first", "component", "copies", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in read_words(batch.column(batch.num_columns - 1), lower=True):
-                rows, keys = shingle_sets(words, length)
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(words.counts)))]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*batch.slice(words.first, len(words.counts)).columns[:-1], lists], [*batch.schema.names[:-1], "shingles"])
-
-    needed = members.select("first").join(docs.select(F.col("doc_id").alias("first"), "text"), "first")
-    whole_sets = needed.mapInArrow(read, "first bigint, shingles array<bigint>")
-    filled = cells.join(whole_sets, "first").groupBy("component", "low", "high").agg(F.collect_list(F.struct("first", "part", "copies", "shingles")).alias("sets"))
+    texts = docs.select(F.col("doc_id").alias("first"), "text")
+    filled = cells.join(texts, "first").groupBy("component", "low", "high").agg(F.collect_list(F.struct("first", "part", "copies", "text")).alias("sets"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cell in batch.column(0):
-                first, part, copies, lists = cell.values.flatten()
-                sizes = np.diff(lists.offsets.to_numpy())
+                first, part, copies, texts = cell.values.flatten()
+                found = [(np.bincount(rows, minlength=len(words.counts)), keys) for words in read_words(texts, lower=True) for rows, keys in [shingle_sets(words, length)]]
+                sizes, shingles = (np.concatenate(x) for x in zip(*found, strict=True))
                 first = first.to_numpy()
-                labels, links = compare_sets(sizes, lists.flatten().to_numpy(), part.to_numpy(), copies.to_numpy(), percent)
+                labels, links = compare_sets(sizes, shingles, part.to_numpy(), copies.to_numpy(), percent)
                 yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(first[labels]), pa.array(links)], ["a", "b", "links"])
 
     compared = stored(filled.select("sets").mapInArrow(compare, "a bigint, b bigint, links bigint"), "shingle-links")
