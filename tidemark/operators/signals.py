@@ -101,13 +101,12 @@ def _flag_columns(df: DataFrame) -> list[Column]:
 
 def classify_with_mapping(events: DataFrame, resolved: DataFrame) -> DataFrame:
     """Events with each company's mapping columns and the four flags."""
-    mapping = resolved.select("company_id", *MAPPING_COLUMNS[:6])
-    joined = _with_defaults(placeable_events(events).join(mapping, "company_id", "left"))
-    return joined.select(
-        "*",
-        week_start("timestamp").alias("week_start"),
-        *_flag_columns(joined),
-    )
+    return _classified(placeable_events(events).withColumn("week_start", week_start("timestamp")), resolved)
+
+
+def _classified(rows: DataFrame, resolved: DataFrame) -> DataFrame:
+    joined = _with_defaults(rows.join(resolved.select("company_id", *MAPPING_COLUMNS[:6]), "company_id", "left"))
+    return joined.select("*", *_flag_columns(joined))
 
 
 def classify_with_single_mapping(events: DataFrame, resolved: DataFrame, company_id: str) -> DataFrame:
@@ -167,22 +166,42 @@ def user_week_partials(classified: DataFrame) -> DataFrame:
 
 
 USER_PARTIAL_KEYS = ["company_id", "week_start", "user_id", "champion_min_sessions", "duration_property", "has_end_event"]
-USER_PARTIAL_MEASURES = [
-    "events",
-    "session_starts",
-    "accepted",
-    "rejected",
-    "session_ends",
-    "end_duration_sum",
-    "end_duration_n",
-    "all_duration_sum",
-    "all_duration_n",
-]
 
 
-def combine_user_partials(partials: DataFrame) -> DataFrame:
-    """Partials of several batches summed back to one row per (company, week, user)."""
-    return partials.groupBy(*USER_PARTIAL_KEYS).agg(*[F.sum(m).alias(m) for m in USER_PARTIAL_MEASURES])
+def event_counts(events: DataFrame) -> DataFrame:
+    """Events summed to (company, week, user, event name), without any mapping.
+
+    Jobs that keep sums of earlier events store these, so a changed mapping applies to all weeks.
+    """
+    dur = F.col("duration_seconds")
+    usable = dur.isNotNull() & ~F.isnan(dur)
+    placed = placeable_events(events).withColumn("week_start", week_start("timestamp"))
+    return placed.groupBy("company_id", "week_start", "user_id", "event_name").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.when(usable, dur)).alias("duration_sum"),
+        F.count_if(usable).alias("duration_n"),
+    )
+
+
+def user_partials_from_counts(counts: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The sums of ``user_week_partials`` from stored ``event_counts`` of any number of batches."""
+    usable = F.col("duration_property").isin(*DURATION_COLUMNS)
+    end_usable = usable & F.col("is_session_end")
+
+    def total(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+    return _classified(counts, resolved).groupBy(*USER_PARTIAL_KEYS).agg(
+        F.sum("events").alias("events"),
+        total("events", F.col("is_session_start")).alias("session_starts"),
+        total("events", F.col("is_accepted")).alias("accepted"),
+        total("events", F.col("is_rejected")).alias("rejected"),
+        total("events", F.col("is_session_end")).alias("session_ends"),
+        F.sum(F.when(end_usable, F.col("duration_sum"))).alias("end_duration_sum"),
+        total("duration_n", end_usable).alias("end_duration_n"),
+        F.sum(F.when(usable, F.col("duration_sum"))).alias("all_duration_sum"),
+        total("duration_n", usable).alias("all_duration_n"),
+    )
 
 
 def signals_from_user_partials(partials: DataFrame, end_rule: str = "company") -> DataFrame:

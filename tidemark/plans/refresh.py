@@ -1,7 +1,7 @@
 """Weekly refresh of the stored scoring panel as batches of new lines and events arrive.
 
 State lives in one folder: additive partials per batch (``invoice_partials/batch_id=N``,
-``event_partials/batch_id=N``), the panel partitioned by week, the dataset profile, and a
+``event_counts/batch_id=N``), the panel partitioned by week, the dataset profile, and a
 commit marker per batch. Applying a batch:
 
 1. writes the batch's partials, replacing an earlier attempt at the same batch;
@@ -66,16 +66,16 @@ class PanelRefresh:
     def _write_partials(self, batch_id: int, lines: DataFrame, events: DataFrame) -> None:
         inv = invoice_partials(line_revenue(clean_transactions(lines)))
         inv.write.mode("overwrite").parquet(f"{self.store}/invoice_partials/batch_id={batch_id}")
-        ev = G.user_week_partials(G.classify_with_mapping(events, self.resolved))
-        ev.write.mode("overwrite").parquet(f"{self.store}/event_partials/batch_id={batch_id}")
+        ev = G.event_counts(events)
+        ev.write.mode("overwrite").parquet(f"{self.store}/event_counts/batch_id={batch_id}")
         self._inv_schema, self._ev_schema = inv.schema, ev.schema
 
     def rebuild(self) -> DataFrame:
         """The labelled panel over every batch written so far."""
         inv = self.spark.read.schema(self._inv_schema).parquet(f"{self.store}/invoice_partials")
-        ev = self.spark.read.schema(self._ev_schema).parquet(f"{self.store}/event_partials")
+        ev = self.spark.read.schema(self._ev_schema).parquet(f"{self.store}/event_counts")
         financial = FinancialStage(combine_invoice_partials(inv)).panel
-        signals = G.signals_from_user_partials(G.combine_user_partials(ev))
+        signals = G.signals_from_user_partials(G.user_partials_from_counts(ev, self.resolved))
         scored = S.scorecard(scoring_panel(financial, signals, self.feedback, self.profiles))
         return panel_columns(L.with_labels(scored))
 

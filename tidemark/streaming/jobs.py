@@ -63,10 +63,10 @@ def events_stream_signals(
     source = _file_stream(spark, events_path, io.EVENT_SCHEMA, files_per_trigger)
 
     def to_partials(batch: DataFrame) -> DataFrame:
-        return G.user_week_partials(G.classify_with_mapping(batch, resolved))
+        return G.event_counts(batch)
 
     def from_partials(state: DataFrame) -> DataFrame:
-        return G.signals_from_user_partials(G.combine_user_partials(state)).select(*G.SIGNAL_FIELDS)
+        return G.signals_from_user_partials(G.user_partials_from_counts(state, resolved)).select(*G.SIGNAL_FIELDS)
 
-    folder = stream_folder(state_root, "event_signals", events_path + "|" + mappings_path)
+    folder = stream_folder(state_root, "event_count_signals", events_path + "|" + mappings_path)
     return run_partial_stream(spark, source, to_partials, from_partials, folder, continuous)
