@@ -7,9 +7,9 @@ from datetime import date, datetime
 import pytest
 
 from tidemark.operators import signals as G
-from tidemark.operators.financials import FinancialStage
+from tidemark.operators.financials import FinancialStage, invoice_line_rejects
 from tidemark.operators.labels import with_labels
-from tidemark.sources.tables import EVENT_SCHEMA, INVOICE_SCHEMA, MAPPING_SCHEMA
+from tidemark.sources.tables import EVENT_SCHEMA, INVOICE_SCHEMA, MAPPING_SCHEMA, invoice_schema, read_invoice_lines
 
 SUNDAY, MONDAY = datetime(2024, 1, 7, 23, 59), datetime(2024, 1, 8)
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 8)
@@ -31,6 +31,18 @@ def test_weekly_financials_of_two_companies(spark):
     }
 
 
+def test_lines_that_name_their_company_are_not_dealt(spark, tmp_path):
+    lines = [("1", 10, SUNDAY, 1, "x"), ("2", 5, MONDAY, 1, "y"), ("3", 4, MONDAY, 2, "y"), ("4", 1, MONDAY, 2, None)]
+    rows = [(no, "item", None, quantity, at, 10.0, float(customer), None, company) for no, quantity, at, customer, company in lines]
+    path = str(tmp_path / "lines.parquet")
+    spark.createDataFrame(rows, invoice_schema(["company_id"])).write.parquet(path)
+    stage = FinancialStage.from_lines(read_invoice_lines(spark, path))
+    assert {(r.company_id, r.customer_id, r.gross_revenue) for r in stage.assignment.collect()} == {("x", "1", 100), ("y", "1", 50), ("y", "2", 40)}
+    got = {(r.company_id, r.week_start): (r.gross_revenue, r.active_customers, r.top_customer_revenue) for r in stage.panel.collect()}
+    assert got == {("x", FIRST): (100, 1, 100), ("x", SECOND): (0, 0, 0), ("y", FIRST): (0, 0, 0), ("y", SECOND): (90, 2, 50)}
+    assert [r.reject_reason for r in invoice_line_rejects(read_invoice_lines(spark, path)).collect()] == ["missing_company"]
+
+
 @pytest.mark.parametrize("total_loss", [False, True])
 def test_labels_one_week_ahead(spark, total_loss):
     weeks = {

@@ -29,21 +29,26 @@ MEASURES = [
     "top_customer_revenue",
 ]
 MONEY = ["gross_revenue", "net_revenue", "cancellation_amount", "top_customer_revenue"]
-REJECT_REASONS = ["missing_customer", "missing_date", "missing_price", "missing_quantity", "non_positive_price"]
 
 
 def company_window() -> Window:
     return Window.partitionBy("company_id").orderBy("week_start")
 
 
-def _reject_reason() -> Column:
-    return (
+def _own_company(df: DataFrame) -> list[str]:
+    """The column of company ids, if the invoice data name their companies themselves."""
+    return ["company_id"] if "company_id" in df.columns else []
+
+
+def _reject_reason(lines: DataFrame) -> Column:
+    reason = (
         F.when(F.col("CustomerID").isNull(), F.lit("missing_customer"))
         .when(F.col("InvoiceDate").isNull(), F.lit("missing_date"))
         .when(F.col("UnitPrice").isNull(), F.lit("missing_price"))
         .when(F.col("Quantity").isNull(), F.lit("missing_quantity"))
         .when(~(F.col("UnitPrice") > 0), F.lit("non_positive_price"))
     )
+    return reason.when(F.col("company_id").isNull(), F.lit("missing_company")) if _own_company(lines) else reason
 
 
 def clean_transactions(lines: DataFrame) -> DataFrame:
@@ -59,6 +64,8 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
         & F.col("Quantity").isNotNull()
         & (F.col("UnitPrice") > 0)
     )
+    if _own_company(lines):
+        usable &= F.col("company_id").isNotNull()
     return lines.where(usable).select(
         F.col("InvoiceNo").alias("invoice_no"),
         F.col("StockCode").alias("stock_code"),
@@ -67,12 +74,13 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
         F.col("UnitPrice").alias("unit_price"),
         F.col("CustomerID").cast("long").cast("string").alias("customer_id"),
         F.col("Country").alias("country"),
+        *_own_company(lines),
     )
 
 
 def invoice_line_rejects(lines: DataFrame) -> DataFrame:
     """The lines cleaning drops, with the first rule each one fails."""
-    return lines.withColumn("reject_reason", _reject_reason()).where(F.col("reject_reason").isNotNull())
+    return lines.withColumn("reject_reason", _reject_reason(lines)).where(F.col("reject_reason").isNotNull())
 
 
 def line_revenue(clean: DataFrame) -> DataFrame:
@@ -89,6 +97,7 @@ def line_revenue(clean: DataFrame) -> DataFrame:
             amount.alias("line_revenue_cents"),
             is_cancel.alias("is_cancellation"),
             week_start("invoice_date").alias("week_start"),
+            *_own_company(clean),
         )
         .withColumn(
             "gross_line_revenue_cents",
@@ -131,21 +140,22 @@ def week_bucket(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_revenue(partials: DataFrame) -> DataFrame:
-    """Lifetime gross revenue per customer and its rank (descending, ties by id as text).
+def customer_revenue(partials: DataFrame, *keys: str) -> DataFrame:
+    """Lifetime gross revenue per customer (and ``keys``) and its rank (descending, ties by id as text).
 
     Summed from invoice partials (already reduced from lines). The rank is computed without
     a single-partition window (see ``global_position``).
     """
-    totals = partials.groupBy("customer_id").agg(
+    totals = partials.groupBy("customer_id", *keys).agg(
         F.sum("gross_cents").alias("gross_cents"), F.count(F.lit(1)).alias("partial_rows")
     )
-    ranked = global_position(totals, [F.col("gross_cents").desc(), F.col("customer_id").asc()], "revenue_rank")
+    ranked = global_position(totals, [F.col("gross_cents").desc(), F.col("customer_id").asc(), *[F.col(k).asc() for k in keys]], "revenue_rank")
     return ranked.select(
         "customer_id",
         cents_to_amount("gross_cents").alias("gross_revenue"),
         "revenue_rank",
         "partial_rows",
+        *keys,
     )
 
 
@@ -177,7 +187,7 @@ def company_balance(assignment: DataFrame) -> DataFrame:
 
 def invoice_partials(revenue: DataFrame) -> DataFrame:
     """Lines summed to (customer, week, invoice): the grain that is joined to companies."""
-    return revenue.groupBy("customer_id", "week_start", "invoice_no").agg(
+    return revenue.groupBy("customer_id", "week_start", "invoice_no", *_own_company(revenue)).agg(
         F.sum("gross_line_revenue_cents").alias("gross_cents"),
         F.sum("line_revenue_cents").alias("net_cents"),
         F.sum("cancellation_line_amount_cents").alias("cancel_cents"),
@@ -187,10 +197,15 @@ def invoice_partials(revenue: DataFrame) -> DataFrame:
 
 
 def weekly_from_partials(partials: DataFrame, assignment: DataFrame) -> DataFrame:
-    """Per (company, week) measures from invoice partials and a customer-to-company table."""
-    dimension = assignment.select("customer_id", "company_id")
-    # Spark broadcasts a small table by its size, and splits the partition of a hot customer.
-    tagged = partials.join(dimension, "customer_id")
+    """Per (company, week) measures from invoice partials and a customer-to-company table.
+
+    Partials that name their company need no such table.
+    """
+    if _own_company(partials):
+        tagged = partials
+    else:
+        # Spark broadcasts a small table by its size, and splits the partition of a hot customer.
+        tagged = partials.join(assignment.select("customer_id", "company_id"), "customer_id")
     per_customer = tagged.groupBy("company_id", "week_start", "customer_id").agg(
         F.sum("gross_cents").alias("gross_cents"),
         F.sum("net_cents").alias("net_cents"),
@@ -327,6 +342,9 @@ class FinancialStage:
 
     @property
     def assignment(self) -> DataFrame:
+        """Customers with their companies: those that the data name, or else dealt ones."""
+        if _own_company(self._partials_plan):
+            return customer_revenue(self.partials, "company_id")
         return assign_companies(self.customers, self.company_count)
 
     @property
@@ -335,7 +353,8 @@ class FinancialStage:
 
     @property
     def grid(self) -> DataFrame:
-        return dense_grid(self.assignment.select("company_id").distinct(), self.partials)
+        companies = self.partials if _own_company(self._partials_plan) else self.assignment
+        return dense_grid(companies.select("company_id").distinct(), self.partials)
 
     @property
     def panel(self) -> DataFrame:
@@ -344,7 +363,7 @@ class FinancialStage:
 
 def combine_invoice_partials(partials: DataFrame) -> DataFrame:
     """Partials of several batches summed back to one row per (customer, week, invoice)."""
-    return partials.groupBy("customer_id", "week_start", "invoice_no").agg(
+    return partials.groupBy("customer_id", "week_start", "invoice_no", *_own_company(partials)).agg(
         F.sum("gross_cents").alias("gross_cents"),
         F.sum("net_cents").alias("net_cents"),
         F.sum("cancel_cents").alias("cancel_cents"),

@@ -137,14 +137,23 @@ def check_required(columns: list[str], required: list[str], what: str) -> None:
         raise ValueError(f"{what} is missing required columns: {missing}")
 
 
+def invoice_schema(present: list[str]) -> T.StructType:
+    """The invoice columns, and the company id where the file has one."""
+    own = [T.StructField("company_id", T.StringType())] if "company_id" in present else []
+    return T.StructType([*INVOICE_SCHEMA.fields, *own])
+
+
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All eight invoice columns, typed; fails with the sorted list of missing required ones."""
+    """All invoice columns, typed; fails with the sorted list of missing required ones.
+
+    Lines with a ``company_id`` keep it: their customers are then not dealt into companies.
+    """
     present = _file_columns(spark, path)
     check_required(present, INVOICE_REQUIRED, "invoice lines")
-    schema = T.StructType([f for f in INVOICE_SCHEMA.fields if f.name in present])
-    df = _reader(spark, path, schema)
-    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in INVOICE_SCHEMA.fields if f.name not in present]
-    return df.select("*", *absent).select([f.name for f in INVOICE_SCHEMA.fields])
+    fields = invoice_schema(present).fields
+    df = _reader(spark, path, T.StructType([f for f in fields if f.name in present]))
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in fields if f.name not in present]
+    return df.select("*", *absent).select([f.name for f in fields])
 
 
 def scan_transactions(spark: SparkSession, path: str) -> DataFrame:

@@ -36,8 +36,7 @@ def invoice_stream_financials(
     """Weekly company financials kept current as invoice line files arrive."""
     present = spark.read.parquet(invoice_path).columns
     io.check_required(present, io.INVOICE_REQUIRED, "invoice lines")
-    schema = io.INVOICE_SCHEMA
-    source = _file_stream(spark, invoice_path, schema, files_per_trigger)
+    source = _file_stream(spark, invoice_path, io.invoice_schema(present), files_per_trigger)
 
     def to_partials(batch: DataFrame) -> DataFrame:
         return FN.invoice_partials(FN.line_revenue(FN.clean_transactions(batch)))
