@@ -43,6 +43,13 @@ def test_lines_that_name_their_company_are_not_dealt(spark, tmp_path):
     assert [r.reject_reason for r in invoice_line_rejects(read_invoice_lines(spark, path)).collect()] == ["missing_company"]
 
 
+def test_csv_columns_are_read_by_name(spark, tmp_path):
+    path = tmp_path / "lines.csv"
+    path.write_text("company_id,Note,CustomerID,UnitPrice,Quantity,InvoiceNo,Country,InvoiceDate\nx,n,7,2.5,4, 1,France,2024-01-08T10:00:00\n")
+    row = read_invoice_lines(spark, str(path)).first()
+    assert (row.InvoiceNo, row.Quantity, row.UnitPrice, row.CustomerID, row.StockCode, row.Country, row.company_id) == (" 1", 4, 2.5, 7.0, None, "France", "x")
+
+
 @pytest.mark.parametrize("total_loss", [False, True])
 def test_labels_one_week_ahead(spark, total_loss):
     weeks = {

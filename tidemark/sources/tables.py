@@ -111,15 +111,19 @@ APPLICATION_SCHEMA = T.StructType(
 
 def _reader(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if path.endswith(".csv"):
+        # Spark matches a schema to CSV columns by position, so it is put in the file's order.
+        columns, fields = _file_columns(spark, path), {f.name: f for f in schema.fields}
+        in_order = T.StructType([fields.get(c, T.StructField(c, T.StringType())) for c in columns])
         # Raw inputs keep their text exactly: a stray space in an event name is data.
-        return (
-            spark.read.schema(schema)
+        rows = (
+            spark.read.schema(in_order)
             .option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"')
             .csv(path)
         )
+        return rows.select([F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     if path.endswith(".json"):
         return spark.read.schema(schema).option("multiLine", True).json(path)
     return spark.read.schema(schema).parquet(path)
