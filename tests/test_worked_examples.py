@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from tidemark.operators import signals as G
+from tidemark.operators.evaluation import average_precision, roc_auc
 from tidemark.operators.financials import FinancialStage, invoice_line_rejects
 from tidemark.operators.labels import with_labels
 from tidemark.sources.tables import EVENT_SCHEMA, INVOICE_SCHEMA, MAPPING_SCHEMA, invoice_schema, read_invoice_lines
@@ -93,3 +94,14 @@ def test_a_changed_mapping_applies_to_stored_counts_without_repeated_weeks(spark
     for start, sessions in (("open", 1), ("begin", 2)):
         signals = G.signals_from_user_partials(G.user_partials_from_counts(counts, mapping(spark, [("c", start, None)])))
         assert [(r.week_start, r.session_count, r.active_users) for r in signals.select("week_start", "session_count", "active_users").collect()] == [(SECOND, sessions, 1)]
+
+
+def test_rank_metrics_of_scores_that_are_all_different_equal_all_pairs(spark):
+    rows = [("test", "c", FIRST, (i * 7919 % 1009) / 1009 / 50, int(i * i % 7 == 2)) for i in range(1000)] + [("test", "c", FIRST, 3.5, 1), ("test", "c", FIRST, -2.0, 1)]
+    df = spark.createDataFrame(rows, "split string, company_id string, week_start date, s double, y int")
+    ranked = sorted(((r[3], r[4]) for r in rows), reverse=True)
+    good, bad = [s for s, y in ranked if y], [s for s, y in ranked if not y]
+    places = [i for i, (_, y) in enumerate(ranked, 1) if y]
+    precision = sum(k / place for k, place in enumerate(places, 1)) / len(places)
+    assert roc_auc(df, include_all=False).first().roc_auc == pytest.approx(sum(g > b for g in good for b in bad) / len(good) / len(bad))
+    assert average_precision(df, include_all=False).first().average_precision == pytest.approx(precision)

@@ -1,8 +1,8 @@
 """Rank metrics per split: ROC AUC (average ranks for ties), average precision, Brier score.
 
-Neither metric sorts the rows in one task. Rows are first grouped by (split, score): the
-running totals then run over one row per distinct score of a split, and only the rows of
-one tie group are ordered together (for average precision's tie order).
+Neither metric sorts the rows of a split in one task. Rows are first grouped by (split, score);
+running totals are taken within narrow slices of the scores and added to those of the slices
+before. Only the rows of one tie group are ordered together (for average precision's tie order).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SPLITS = ["train", "validation", "test"]
 ALL = "all"
+SLICES = 4096  # per unit of score
 
 
 def _score_groups(rows: DataFrame, include_all: bool) -> DataFrame:
@@ -25,12 +26,24 @@ def _score_groups(rows: DataFrame, include_all: bool) -> DataFrame:
     return grouped
 
 
+def _with_totals_before(groups: DataFrame, descending: bool) -> DataFrame:
+    """Add the sums of ``n`` and ``p`` over the scores of the split that come before each one."""
+    groups = groups.withColumn("slice", F.coalesce(F.rint(F.col("s") * SLICES), F.lit(float("-inf"))))
+
+    def before(column: str, *keys: str) -> Window:
+        order = F.col(column).desc() if descending else F.col(column).asc()
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    slices = groups.groupBy("split", "slice").agg(F.sum("n").alias("n"), F.sum("p").alias("p"))
+    earlier = [F.coalesce(F.sum(c).over(before("slice", "split")), F.lit(0)).alias(f"{c}_slices") for c in ("n", "p")]
+    inside = [(F.col(f"{c}_slices") + F.coalesce(F.sum(c).over(before("s", "split", "slice")), F.lit(0))).alias(f"{c}_before") for c in ("n", "p")]
+    return groups.join(slices.select("split", "slice", *earlier), ["split", "slice"]).select("split", "s", "n", "p", *inside)
+
+
 def roc_auc(rows: DataFrame, include_all: bool = True) -> DataFrame:
     """``rows`` has split, s (risk score) and y (0/1). One row per split: roc_auc."""
-    groups = _score_groups(rows, include_all)
-    below = Window.partitionBy("split").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = groups.withColumn("below", F.coalesce(F.sum("n").over(below), F.lit(0)))
-    ranked = ranked.withColumn("avg_rank", F.col("below") + (F.col("n") + F.lit(1)) / F.lit(2.0))
+    ranked = _with_totals_before(_score_groups(rows, include_all), descending=False)
+    ranked = ranked.withColumn("avg_rank", F.col("n_before") + (F.col("n") + F.lit(1)) / F.lit(2.0))
     totals = ranked.groupBy("split").agg(
         F.sum("p").alias("P"),
         (F.sum("n") - F.sum("p")).alias("N"),
@@ -45,13 +58,7 @@ def average_precision(rows: DataFrame, include_all: bool = True) -> DataFrame:
     if include_all:
         rows = rows.unionByName(rows.withColumn("split", F.lit(ALL)))
     groups = rows.groupBy("split", "s").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("y").cast("long")).alias("p"))
-    above = Window.partitionBy("split").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = groups.select(
-        "split",
-        "s",
-        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_above"),
-        F.coalesce(F.sum("p").over(above), F.lit(0)).alias("p_above"),
-    )
+    offsets = _with_totals_before(groups, descending=True).drop("n", "p")
     within = Window.partitionBy("split", "s").orderBy("company_id", "week_start")
     running = rows.select(
         "split",
@@ -61,7 +68,7 @@ def average_precision(rows: DataFrame, include_all: bool = True) -> DataFrame:
         F.sum(F.col("y").cast("long")).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("p_within"),
     )
     placed = running.join(offsets, ["split", "s"])
-    precision = (F.col("p_above") + F.col("p_within")) / (F.col("n_above") + F.col("j"))
+    precision = (F.col("p_before") + F.col("p_within")) / (F.col("n_before") + F.col("j"))
     return placed.groupBy("split").agg(F.avg(F.when(F.col("y") == 1, precision)).alias("average_precision"))
 
 
