@@ -105,6 +105,16 @@ def test_quality_measures_and_verdicts(spark):
     assert rows[len(texts) - 2].kept and not rows[len(texts) - 1].kept
 
 
+def test_sources_with_many_poor_documents_lose_them(spark):
+    # Made-up junk: separators between all words, or a menu of four lines over and over.
+    junk = {"symbols": lambda i: words(i, 40).replace(" ", " | "), "lines": lambda i: "\n".join("aaaabbbbccccddddacac") + "\n" + words(i, 40)}
+    rows = [(f"{kind} {percent}", i % 100 < percent, poor(i) if i % 100 < percent else words(i, 40)) for kind, poor in junk.items() for percent in (30, 40) for i in range(300)]
+    docs = spark.createDataFrame([(i, text, "en", source, poor) for i, (source, poor, text) in enumerate(rows)], "doc_id long, text string, lang string, source string, poor boolean")
+    report = quality.quality_report(docs, ["doc_id", "lang", "source", "poor"])
+    assert report.where("base_failed").count() == 0
+    assert report.where("kept = poor").count() == 0
+
+
 def test_mixture_reads_all_sources_and_repeats_small_ones(spark):
     docs = spark.createDataFrame([(i, "a b c", None if i < 10 else "small" if i < 40 else "large") for i in range(400)], "doc_id long, text string, source string")
     times = Counter(r.doc_id for r in mixing.mix_sources(docs, ["doc_id", "source"], repeat_limit=2.0).collect())

@@ -2,8 +2,10 @@
 
 Every document gets a few measures of its text. Mergeable quantile sketches of each measure are
 built per (language, source), then merged per language and over everything. A threshold lies well
-above the upper quartile of the group that a document belongs to, so a source whose texts are
-all rich in symbols, or a language with long words, is judged by its own habits. A group with
+above the median of the group that a document belongs to, so a source whose texts are
+all rich in symbols, or a language with long words, is judged by its own habits. How far above
+follows from the lower half of the group alone: poor documents have high values, so they can't
+loosen the threshold that is to reject them while they are fewer than the others. A group with
 few documents takes the thresholds of its language, or of all documents. Documents then join
 the thresholds of their group.
 
@@ -24,7 +26,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5  # words of a repeated passage
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# A threshold lies this many times the distance from median to upper quartile above the median.
+# A threshold lies this many times the distance from lower quartile to median above the median.
 SPREADS = 12.0
 MIN_GROUP = 200  # documents a group needs for thresholds of its own
 RATIOS = ("symbol_share", "word_length", "duplicate_line_share")
@@ -95,8 +97,8 @@ def quality_thresholds(measured: DataFrame, lang: str = "lang", source: str = "s
 
     def fence(r: str) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(r)).when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{r}")).otherwise(F.col(f"all_{r}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(F.lit(FLOORS[r]), middle + SPREADS * (upper - middle)).alias(f"max_{r}")
+        lower, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+        return F.greatest(F.lit(FLOORS[r]), middle + SPREADS * (middle - lower)).alias(f"max_{r}")
 
     return groups.select("lang", "source", *(fence(r) for r in RATIOS))
 
