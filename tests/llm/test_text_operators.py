@@ -127,6 +127,14 @@ def test_mixture_reads_all_sources_and_repeats_small_ones(spark):
     assert mixing.mix_sources(docs.limit(0), ["doc_id", "source"]).count() == 0
 
 
+def test_mixture_counts_words_however_they_are_parted(spark):
+    texts = {"spaces": "a b c d", "lines": "a\nb\nc\nd", "indented": "\t  a      b\n      c d  ", "chinese": "漢字漢字", "mixed": "a 漢字 b"}
+    docs = spark.createDataFrame([(10 * i + k, text, source) for k, (source, text) in enumerate(texts.items()) for i in range(20)], "doc_id long, text string, source string")
+    rows = mixing.mix_sources(docs, ["doc_id", "source"]).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in docs.collect())
+    assert all(r.weight == pytest.approx(1 / len(texts)) for r in rows)
+
+
 def test_model_probabilities_add_up_after_each_context(spark):
     docs = table(spark, ["a b a b a c", "a b d", *ODD[:6]]).withColumn("trains", F.lit(True))
     ngrams = language_model.count_ngrams(docs, 2)

@@ -10,8 +10,9 @@ pass has its own random order of blocks, and the last one ends where the source'
 The standard budget is the smallest one that reads every source at least once, so no document is
 lost and small sources are repeated.
 
-Defined results: texts count one word more than they have spaces, null texts one; a null source
-is a source; documents with equal ids move together; an empty table gives an empty mixture.
+Defined results: in scripts without spaces each character counts as a word; null texts and those
+without words count as one; a null source is a source; documents with equal ids move together;
+an empty table gives an empty mixture.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.store import stored
 
+# Thai and Lao, Burmese, Khmer, Japanese, Chinese
+SPACELESS = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+WORD = rf"[{SPACELESS}]|[^\x20\x09-\x0D{SPACELESS}]+"
 BLOCK_WORDS = 1_000_000
 REPEAT_LIMIT = 1.5
 STEPS = 16  # exponents tested per job
 ROUNDS = 5  # the exponent is exact to 16^-5
 
 
-def word_estimate(text: str = "text") -> Column:
-    """Words of a text by its spaces, without building the words."""
-    text = F.coalesce(F.col(text), F.lit(""))
-    return 1 + F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+def word_count(text: str = "text") -> Column:
+    """Words of a text, at least one, so that every document and source has a size."""
+    return F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)))
 
 
 def find_exponent(sizes: DataFrame, target_entropy: float | None = None, repeat_limit: float = REPEAT_LIMIT) -> float:
@@ -91,7 +94,7 @@ def mix_sources(docs: DataFrame, keep_columns: list[str], id_column: str = "doc_
     permuted blocks. ``target`` holds the options of ``mixing_plan``.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")).alias("_source")
-    items = stored(docs.select(source, F.col(id_column), word_estimate(text_column).alias("words")), "mixing-sizes")
+    items = stored(docs.select(source, F.col(id_column), word_count(text_column).alias("words")), "mixing-sizes")
     plan = stored(mixing_plan(items.groupBy("_source").agg(F.sum("words").alias("words")), **target), "mixing-plan")
 
     # Where the last pass of each source ends: a block, and a place within it.
