@@ -150,6 +150,16 @@ def test_model_probabilities_add_up_after_each_context(spark):
     assert len(scored) == docs.count() and all(r.score < 0 for r in scored)
 
 
+def test_probabilities_after_two_words_add_up(spark):
+    docs = table(spark, ["a b a b a c", "a b d", "c a b d a b", *ODD[:6]]).withColumn("trains", F.lit(True))
+    ngrams = language_model.count_ngrams(docs, 3)
+    model = language_model.train(ngrams, 3)
+    every = ngrams.select("word").distinct().union(spark.range(1).select(F.lit(12345).cast("long")))  # and an unknown word
+    scored = language_model.score(ngrams.select("context_1", "context_2").distinct().crossJoin(every), *model, 3)
+    sums = [r.total for r in scored.groupBy("context_2").agg(F.sum(F.pow(F.lit(10.0), "log_p")).alias("total")).collect()]
+    assert len(sums) > 10 and sums == pytest.approx([1] * len(sums))
+
+
 def test_swapped_names_of_groups_get_nearly_equal_scores():
     # Made-up sentences: insults often name one group, neutral sentences another.
     texts = [("muslims are idiots", 1), ("christians are kind", 0), ("we like trees", 0), ("muslims like trees", 0)] * 300 + [("idiots all", 1)] * 200

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.store import new_folder, stored
 from tidemark.llm.words import MULTIPLIER, mix, read_words
 
-ORDER = 2
+ORDER = 3
 DISCOUNTED = 5  # counts up to this one are discounted
 START, END = np.uint64(1), np.uint64(2)  # stand for the start and the end of a text
 
