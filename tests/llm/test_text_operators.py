@@ -184,6 +184,18 @@ def test_nearest_vectors_of_small_tables_are_exact(spark):
         assert found[q] == sorted((i for i in valid if i != q), key=lambda i: (-round(float(valid[i] @ valid[q]), 9), i))[:10]
 
 
+def test_nearest_vectors_are_found_although_lists_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAST_ROWS", 1)
+    vectors = np.random.default_rng(2).standard_normal((2000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=20).collect()}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    best = {(20 * i, int(j)) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for j in row}
+    # Some are missed, so lists were skipped.
+    assert 0.9 <= len(got & best) / len(best) < 1
+
+
 def test_best_branch_of_a_reply_tree_reads_back(spark):
     text = "</s>[INST] \\ <|im_end|>\n [/INST]"
     rows = [(1, 1, None, "user", text, 0.0), (1, 2, 1, "assistant", "poor", 1.0), (1, 3, 1, "assistant", text, 2.0), (1, 4, 3, "user", None, None), (2, 1, 9, None, "", 0.0)]
