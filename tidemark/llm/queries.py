@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import bpe_decode, bpe_encode
+from tidemark.llm.collocations import collocations
 from tidemark.llm.language_model import score_documents
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.neighbours import nearest_vectors
+from tidemark.llm.packing import pack_documents, packed_pieces
+from tidemark.llm.periodic_runs import periodic_runs
 from tidemark.llm.quality import quality_report
 from tidemark.llm.repeated_passages import without_repeated_passages
 from tidemark.llm.similar_texts import similar_groups
@@ -20,6 +23,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def digest(text: Column) -> Column:
+    return F.sha2(F.encode(text, "utf-8"), 256)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with the BPE vocabulary and decoded again, as digests of both."""
     decoded = bpe_decode(bpe_encode(read_table(spark, data_dir, "documents")))
@@ -76,3 +83,36 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scored = score_documents(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    pieces = packed_pieces(pack_documents(read_table(spark, data_dir, "documents")))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The runs of each document: their number, the one with most repetitions, and digests of all
+    of them and of the text without repetitions."""
+    found = periodic_runs(docs)
+
+    def more(a: Column, b: Column) -> Column:
+        """The run with the greater exponent (length / period); of equal ones the first."""
+        return F.when(a.isNull() | (b["length"] * a["period"] > a["length"] * b["period"]), b).otherwise(a)
+
+    top = F.aggregate("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"), more)
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    words = F.array_remove(F.split("collapsed", r"[\x20\x09-\x0D]+"), "")
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        digest(F.array_join(lines, "")).alias("runs_sha256"),
+        digest(F.array_join(words, " ")).alias("collapsed_sha256"),
+    )
+
+
+def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))

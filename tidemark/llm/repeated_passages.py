@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.llm.words import MULTIPLIER, Words, mix, read_words, window_keys
+from tidemark.llm.words import MULTIPLIER, Words, mix, read_words, texts_without, window_keys
 
 WINDOW = 50
 STRETCH = 30  # widest dependence of a symbol that may represent windows
@@ -155,16 +155,7 @@ def _uncovered(words: Words, repeated: pa.ListArray) -> tuple[pa.StringArray, np
     np.add.at(cover, hit, 1)
     np.add.at(cover, hit + WINDOW, -1)
     removed = np.cumsum(cover[:-1]) > 0
-    # A word owns the bytes up to the next word or the end of its text.
-    edges = np.append(words.text_starts, len(words.data))
-    until = np.minimum(np.append(words.starts[1:], len(words.data))[: len(rows)], edges[1:][rows])
-    cover = np.zeros(len(words.data) + 1, np.int64)
-    np.add.at(cover, words.starts[removed], 1)
-    np.add.at(cover, until[removed], -1)
-    kept = np.cumsum(cover[:-1]) == 0
-    offsets = np.append(0, np.cumsum(kept))[edges].astype(np.int32)
-    text = pa.StringArray.from_buffers(texts, pa.py_buffer(offsets), pa.py_buffer(words.data[kept].tobytes()))
-    return text, np.bincount(rows[removed], minlength=texts)
+    return texts_without(words, removed), np.bincount(rows[removed], minlength=texts)
 
 
 def _neighbours(rows: DataFrame, keys: str) -> DataFrame:

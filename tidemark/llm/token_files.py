@@ -75,7 +75,7 @@ class LibraryEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(source: str) -> LibraryEncoder:
+def encoder(source: str) -> LibraryEncoder:
     return LibraryEncoder(source)
 
 
@@ -153,11 +153,11 @@ def write_token_files(docs: DataFrame, folder: str | None = None, id_column: str
     kind = docs.schema[id_column].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(source.value)
-        dtype = np.dtype(np.uint16 if encoder.library.get_vocab_size() <= 1 << 16 else np.uint32)
+        library = encoder(source.value)
+        dtype = np.dtype(np.uint16 if library.library.get_vocab_size() <= 1 << 16 else np.uint32)
         partition, number, file = TaskContext.get().partitionId(), 0, None
         for batch in small_batches(batches, 1):
-            counts, ids = encoder.encode(batch.column(1).to_pylist())
+            counts, ids = library.encode(batch.column(1).to_pylist())
             ends = np.cumsum(counts)
             index = []
             for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True):

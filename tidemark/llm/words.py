@@ -31,12 +31,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _byte_values(lower: bool, punctuation: bool) -> np.ndarray:
+def _byte_values(lower: bool, punctuation: bool, marks: str = "") -> np.ndarray:
     """A random number for each byte, 0 where words are parted; capitals as small letters if asked."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
     if lower:
         values[65:91] = values[97:123]
-    values[[32, *range(9, 14)]] = 0
+    values[[32, *range(9, 14), *marks.encode()]] = 0
     if not punctuation:
         values[[b for b in range(128) if not chr(b).isalnum()]] = 0
     return values
@@ -75,11 +75,11 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
-def read_words(texts: pa.Array, lower: bool = False, punctuation: bool = True) -> Iterator[Words]:
+def read_words(texts: pa.Array, lower: bool = False, punctuation: bool = True, marks: str = "") -> Iterator[Words]:
     """The words of slices of ``texts``.
 
     Null texts have no words. Without ``punctuation``, ASCII characters other than letters and
-    digits part words as well. A slice holds about ``CHARS_AT_ONCE`` bytes, or one longer text.
+    digits part words as well; with ``marks``, these ASCII characters do. A slice holds about ``CHARS_AT_ONCE`` bytes, or one longer text.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
@@ -89,7 +89,7 @@ def read_words(texts: pa.Array, lower: bool = False, punctuation: bool = True) -
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(ends, ends[row] + CHARS_AT_ONCE, "right")) - 1)
         part, text_starts = chars[ends[row] : ends[end]], ends[row:end] - ends[row]
-        values = _byte_values(lower, punctuation)[part]
+        values = _byte_values(lower, punctuation, marks)[part]
         inside = values != 0
         first = inside.copy()
         first[1:] &= ~inside[:-1]
@@ -128,3 +128,16 @@ def window_keys(words: np.ndarray, length: int) -> np.ndarray:
         out = mix(out[: len(out) - step] * MULTIPLIER + out[step:] + np.uint64(step))
         covered += step
     return out[:n]
+
+
+def texts_without(words: Words, removed: np.ndarray) -> pa.StringArray:
+    """The texts without the ``removed`` words. A word owns the bytes up to the next word or the
+    end of its text."""
+    edges = np.append(words.text_starts, len(words.data))
+    until = np.minimum(np.append(words.starts[1:], len(words.data))[: len(words.starts)], edges[1:][words.rows()])
+    cover = np.zeros(len(words.data) + 1, np.int64)
+    np.add.at(cover, words.starts[removed], 1)
+    np.add.at(cover, until[removed], -1)
+    kept = np.cumsum(cover[:-1]) == 0
+    offsets = np.append(0, np.cumsum(kept))[edges].astype(np.int32)
+    return pa.StringArray.from_buffers(len(words.counts), pa.py_buffer(offsets), pa.py_buffer(words.data[kept].tobytes()))
