@@ -36,7 +36,8 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(read_vocabulary(spark))
-    rows = bpe_decode(bpe_encode(table(spark, ODD))).collect()
+    rows = bpe_encode(table(spark, ODD), decode=True).collect()
+    assert rows == bpe_decode(bpe_encode(table(spark, ODD))).collect()
     assert len(rows) == len(ODD)
     for row in rows:
         text = ODD[row.doc_id] or ""
@@ -88,10 +89,10 @@ def test_passages_are_removed_from_all_but_the_first_document(spark):
         covered = {k + j for k, window in enumerate(windows) if window in seen for j in range(50)}
         want[i] = [x for k, x in enumerate(w) if k not in covered]
         seen.update(windows)
-    docs = table(spark, texts).withColumn("extra", F.lit(7))
+    docs = table(spark, texts).withColumn("extra", F.lit(7)).withColumn("windows", F.lit(8)).withColumn("n_removed", F.lit(9))
     rows = repeated_passages.without_repeated_passages(docs).collect()
     assert {r.doc_id: split(r.text) for r in rows} == want
-    assert all(r.extra == 7 for r in rows)
+    assert all((r.extra, r.windows) == (7, 8) for r in rows)
     assert {r.doc_id: r.text for r in rows}[0] is None
 
 

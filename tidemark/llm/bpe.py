@@ -163,8 +163,11 @@ def _loaded(source: str) -> BytePairs:
     return BytePairs(source)
 
 
-def bpe_encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", folder: str | None = None) -> DataFrame:
-    """One row per document: its id, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
+def bpe_encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", folder: str | None = None, decode: bool = False) -> DataFrame:
+    """One row per document: its id, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit).
+
+    ``decode`` adds ``decoded``, the text of the ids, in the same pass.
+    """
     source = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs.sparkSession, folder))
     kind = docs.schema[id_column].dataType.simpleString()
 
@@ -172,12 +175,16 @@ def bpe_encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         vocabulary = _loaded(source.value)
         for batch in small_batches(batches, 1):
             counts, ids = vocabulary.encode(batch.column(1).to_pylist())
-            offsets = np.concatenate([[0], np.cumsum(counts * 4)]).astype(np.int64)
-            data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), data.cast(pa.binary())], ["id", "n_tokens", "ids"])
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            data = pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+            columns = {"id": batch.column(0), "n_tokens": pa.array(counts, pa.int64()), "ids": data}
+            if decode:
+                columns["decoded"] = pa.array([vocabulary.decode(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return rows.mapInArrow(encode, f"id {kind}, n_tokens bigint, ids binary").withColumnRenamed("id", id_column)
+    fields = f"id {kind}, n_tokens bigint, ids binary" + (", decoded string" if decode else "")
+    return rows.mapInArrow(encode, fields).withColumnRenamed("id", id_column)
 
 
 def bpe_decode(encoded: DataFrame, id_column: str = "doc_id", ids_column: str = "ids", folder: str | None = None) -> DataFrame:

@@ -123,41 +123,58 @@ def bitmap_of(places: DataFrame, bits: int) -> np.ndarray:
 
 
 def count_border(texts: DataFrame, known: np.ndarray, counted: np.ndarray | None, longest: int) -> DataFrame:
-    """(lang, phrase, place, n) of every phrase whose shorter parts are ``known``.
+    """(lang, phrase, n) of every phrase whose shorter parts are ``known``.
 
     What followed from the bitmap ``counted`` before is left out. Single words count in the first
-    pass, where the empty phrase stands for all words of a language. ``place`` is the phrase's bit
-    if it can be extended and isn't known, otherwise null.
+    pass, where the empty phrase stands for all words of a language.
     """
     bits = len(known).bit_length() + 2
     maps = texts.sparkSession.sparkContext.broadcast((known, counted))
-    names = ["lang", "phrase", "place", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counted = maps.value
         for phrases in read_phrases(batches):
+
+            def rows(at: np.ndarray, texts: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+                # One column for language and phrase makes the rows that are exchanged smaller.
+                langs = phrases.langs.take(pa.array(phrases.rows[at]))
+                return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(langs, texts, "\t"), pa.array(n)], ["phrase", "n"])
+
             if counted is None:
-                words, texts = np.bincount(phrases.rows, minlength=len(phrases.langs)), len(phrases.langs)
-                yield pa.RecordBatch.from_arrays([phrases.langs, pa.array([""] * texts), pa.nulls(texts, pa.int64()), pa.array(words)], names)
+                first = np.flatnonzero(np.append(True, np.diff(phrases.rows) > 0))
+                yield rows(first, pa.array([""] * len(first)), np.diff(np.append(first, len(phrases.rows))))
             chosen = np.full(len(phrases.rows), counted is None)
             for size in range(1, longest + 1):
                 keys, whole = phrases.keys(size), phrases.whole(size)
-                places = places_of(keys, bits)
                 at = np.flatnonzero(chosen & whole)
                 _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-                first = at[first]
                 if len(first):
-                    settled = listed(known, places[first]) if size < longest else np.ones(len(first), bool)
-                    langs = phrases.langs.take(pa.array(phrases.rows[first]))
-                    yield pa.RecordBatch.from_arrays([langs, phrases.texts(first, size), pa.array(places[first], mask=settled), pa.array(n)], names)
+                    yield rows(at[first], phrases.texts(at[first], size), n)
+                places = places_of(keys, bits)
                 held = whole & listed(known, places)
                 chosen = held[:-1] & held[1:]
                 if counted is not None:
                     held = whole & listed(counted, places)
                     chosen &= ~(held[:-1] & held[1:])
 
-    found = texts.mapInArrow(count, "lang string, phrase string, place bigint, n bigint")
-    return found.groupBy("lang", "phrase", "place").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, "phrase string, n bigint").groupBy("phrase").agg(F.sum("n").alias("n"))
+    return found.select(F.regexp_extract("phrase", r"(?s)^(.*)\t", 1).alias("lang"), F.substring_index("phrase", "\t", -1).alias("phrase"), "n")
+
+
+def missed_places(phrases: DataFrame, known: np.ndarray, longest: int) -> DataFrame:
+    """The bits of those phrases that can be extended and aren't ``known``."""
+    bits = len(known).bit_length() + 2
+    maps = phrases.sparkSession.sparkContext.broadcast(known)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in read_phrases(batches):
+            counts = found.words.counts
+            first = np.cumsum(counts) - counts
+            for size in range(1, longest):
+                places = places_of(found.keys(size)[first[counts == size]], bits)
+                yield pa.RecordBatch.from_arrays([pa.array(places[~listed(maps.value, places)])], ["place"])
+
+    return phrases.select("lang", "phrase").mapInArrow(find, "place bigint")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, sample: int = SAMPLE) -> DataFrame:
@@ -178,7 +195,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     while True:
         path = f"{folder}/pass={passes}"
         count_border(texts, known, counted, longest).where(F.col("n") >= least).write.parquet(path)
-        missed = spark.read.parquet(path).where("place is not null").select("place")
+        missed = stored(missed_places(spark.read.parquet(path), known, longest), "missed-phrases")
         if missed.isEmpty():
             return spark.read.parquet(folder).select("lang", "phrase", "n")
         known, counted, passes = known | bitmap_of(missed, bits), known, passes + 1

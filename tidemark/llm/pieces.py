@@ -26,11 +26,11 @@ from tidemark.llm.words import MULTIPLIER, _power_tables, mix
 
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 
-# Code points handled at once; bounds the temporary arrays to about 100 MB.
-CHARS_AT_ONCE = 2_000_000
+# Code points handled at once; bounds the temporary arrays to about 25 MB.
+CHARS_AT_ONCE = 500_000
 
 # Bytes of text that a task encodes at once; bounds its memory, whatever size Arrow batches have.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 
 
 @dataclass

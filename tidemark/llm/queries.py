@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import bpe_decode, bpe_encode
+from tidemark.llm.bpe import bpe_encode
 from tidemark.llm.collocations import collocations
 from tidemark.llm.language_model import score_documents
 from tidemark.llm.mixing import mix_sources
@@ -29,7 +29,7 @@ def digest(text: Column) -> Column:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with the BPE vocabulary and decoded again, as digests of both."""
-    decoded = bpe_decode(bpe_encode(read_table(spark, data_dir, "documents")))
+    decoded = bpe_encode(read_table(spark, data_dir, "documents"), decode=True)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"))
 
 

@@ -179,7 +179,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with every word removed that lies in a window of ``WINDOW`` words which also starts
-    in a document with a smaller ``doc_id``; adds ``n_removed``, the number of removed words."""
+    in a document with a smaller ``doc_id``; adds ``n_removed``, the number of removed words, in
+    place of a column of that name."""
+    docs = docs.drop("n_removed")
     place, schema = docs.columns.index("text"), docs.schema
     names = [*docs.columns, "n_removed"]
 
@@ -192,6 +194,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 columns[place] = pc.if_else(pa.array(removed > 0), text, columns[place].cast(pa.string()))
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], names)
 
-    windows = repeated_windows(docs).withColumnRenamed("doc_id", "_doc_id")
-    joined = docs.join(windows, F.col("doc_id") == F.col("_doc_id"), "left").select(*docs.columns, F.col("windows").alias("_windows"))
+    found = repeated_windows(docs)
+    # Columns go by their places meanwhile, so that names of the input can't clash.
+    placed = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    joined = placed.join(found, placed[f"c{docs.columns.index('doc_id')}"] == found["doc_id"], "left").select(*placed.columns, "windows")
     return joined.mapInArrow(cut, StructType([*schema.fields, StructField("n_removed", LongType())]))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from urllib.parse import urlsplit
@@ -57,7 +58,7 @@ class LibraryEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids per text, all ids end to end)."""
@@ -65,10 +66,11 @@ class LibraryEncoder:
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
         fresh = [p for p in pieces.distinct if p not in self.known]
-        self.known.update(zip(fresh, (e.ids for e in self.library.encode_batch_fast(fresh, add_special_tokens=False)), strict=True))
-        lists = [self.known[p] for p in pieces.distinct]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        values = np.fromiter((i for ids in lists for i in ids), np.int64, int(lengths.sum()))
+        # Ids are kept as bytes, which take a third of the memory of numbers in lists.
+        self.known.update(zip(fresh, (array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(fresh, add_special_tokens=False)), strict=True))
+        found = [self.known[p] for p in pieces.distinct]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        values = np.frombuffer(b"".join(found), np.uint32)
         ids, sizes = gather(lengths, values, pieces.codes)
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return np.diff(ends[np.concatenate([[0], np.cumsum(pieces.counts)])]), ids

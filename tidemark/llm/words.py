@@ -15,8 +15,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# Characters of text handled at once; bounds the temporary arrays to about 60 MB.
-CHARS_AT_ONCE = 2_000_000
+# Characters of text handled at once; bounds the temporary arrays to about 15 MB.
+CHARS_AT_ONCE = 500_000
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
