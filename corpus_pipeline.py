@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import bpe_decode, bpe_encode
+from tidemark.llm.bpe import bpe_encode
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.quality import quality_report
 from tidemark.llm.repeated_passages import without_repeated_passages
@@ -53,7 +53,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each document, and the text that they decode to."""
-    return bpe_decode(bpe_encode(docs))
+    return bpe_encode(docs, decode=True)
 
 
 STAGES = [
