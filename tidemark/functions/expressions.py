@@ -104,9 +104,18 @@ def cents_to_amount(cents: str | Column) -> Column:
     return col(cents).cast("double") / F.lit(100.0)
 
 
-def week_start(ts: str | Column) -> Column:
-    """Date of the Monday on or before ``ts`` (weeks run Monday 00:00 to Sunday 24:00)."""
-    return F.trunc(F.to_date(col(ts)), "week")
+# A week rule names the weekday on which weeks end.
+WEEK_RULES = ["W-SUN", "W-MON", "W-TUE", "W-WED", "W-THU", "W-FRI", "W-SAT"]
+MONDAY_WEEKS = "W-SUN"
+
+
+def week_start(ts: str | Column, week_rule: str = MONDAY_WEEKS) -> Column:
+    """Date of the first day of the week that ``ts`` lies in; by default a Monday."""
+    if week_rule not in WEEK_RULES:
+        raise ValueError(f"unknown week rule {week_rule!r}, expected one of {WEEK_RULES}")
+    shift = WEEK_RULES.index(week_rule)  # days from Monday to the first day of such weeks
+    day = F.to_date(col(ts))
+    return F.date_add(F.trunc(F.date_sub(day, shift), "week"), shift) if shift else F.trunc(day, "week")
 
 
 def blank_to_null(x: str | Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import cents_to_amount, clip, div0, money_cents, relative_change, week_start
+from tidemark.functions.expressions import MONDAY_WEEKS, cents_to_amount, clip, div0, money_cents, relative_change, week_start
 from tidemark.functions.ranking import global_position
 from tidemark.session import cut_lineage
 
@@ -40,11 +40,18 @@ def _own_company(df: DataFrame) -> list[str]:
     return ["company_id"] if "company_id" in df.columns else []
 
 
+# Comparisons take NaN as greater than any number, so one test excludes NaN, infinite and oversized
+# values. Ids must fit a 64-bit integer, prices the cents of one.
+ID_LIMIT, PRICE_LIMIT = 9.2e18, 9.2e16
+
+
 def _reject_reason(lines: DataFrame) -> Column:
+    """The first rule that a line fails. A value that is no usable number counts as missing."""
+    unusable_id = F.col("CustomerID").isNull() | (F.abs("CustomerID") >= ID_LIMIT)
     reason = (
-        F.when(F.col("CustomerID").isNull(), F.lit("missing_customer"))
+        F.when(unusable_id, F.lit("missing_customer"))
         .when(F.col("InvoiceDate").isNull(), F.lit("missing_date"))
-        .when(F.col("UnitPrice").isNull(), F.lit("missing_price"))
+        .when(F.col("UnitPrice").isNull() | (F.col("UnitPrice") >= PRICE_LIMIT), F.lit("missing_price"))
         .when(F.col("Quantity").isNull(), F.lit("missing_quantity"))
         .when(~(F.col("UnitPrice") > 0), F.lit("non_positive_price"))
     )
@@ -63,6 +70,8 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
         & F.col("UnitPrice").isNotNull()
         & F.col("Quantity").isNotNull()
         & (F.col("UnitPrice") > 0)
+        & (F.col("UnitPrice") < PRICE_LIMIT)
+        & (F.abs("CustomerID") < ID_LIMIT)
     )
     if _own_company(lines):
         usable &= F.col("company_id").isNotNull()
@@ -83,7 +92,7 @@ def invoice_line_rejects(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reject_reason", _reject_reason(lines)).where(F.col("reject_reason").isNotNull())
 
 
-def line_revenue(clean: DataFrame) -> DataFrame:
+def line_revenue(clean: DataFrame, week_rule: str = MONDAY_WEEKS) -> DataFrame:
     """Revenue fields and week per clean line. ``*_cents`` columns are exact integer cents."""
     amount = money_cents("quantity", "unit_price")
     is_cancel = (F.col("quantity") < 0) | F.col("invoice_no").startswith("C")
@@ -96,7 +105,7 @@ def line_revenue(clean: DataFrame) -> DataFrame:
             "unit_price",
             amount.alias("line_revenue_cents"),
             is_cancel.alias("is_cancellation"),
-            week_start("invoice_date").alias("week_start"),
+            week_start("invoice_date", week_rule).alias("week_start"),
             *_own_company(clean),
         )
         .withColumn(
@@ -127,14 +136,14 @@ LINE_REVENUE_COLUMNS = [
 ]
 
 
-def week_bucket(clean: DataFrame) -> DataFrame:
+def week_bucket(clean: DataFrame, week_rule: str = MONDAY_WEEKS) -> DataFrame:
     return (
         clean.select("invoice_no", "invoice_date")
         .distinct()
         .select(
             "invoice_no",
             "invoice_date",
-            week_start("invoice_date").alias("week_start"),
+            week_start("invoice_date", week_rule).alias("week_start"),
             ((F.dayofweek("invoice_date") + 5) % 7 + 1).alias("day_of_week"),
         )
     )
@@ -320,9 +329,9 @@ class FinancialStage:
         self.revenue: DataFrame | None = None
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, company_count: int = COMPANY_COUNT) -> "FinancialStage":
+    def from_lines(cls, lines: DataFrame, company_count: int = COMPANY_COUNT, week_rule: str = MONDAY_WEEKS) -> "FinancialStage":
         clean = clean_transactions(lines)
-        revenue = line_revenue(clean)
+        revenue = line_revenue(clean, week_rule)
         stage = cls(invoice_partials(revenue), company_count, materialize=True)
         stage.clean, stage.revenue = clean, revenue
         return stage

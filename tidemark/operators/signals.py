@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import blank_to_null, div0, relative_change, week_start
+from tidemark.functions.expressions import MONDAY_WEEKS, blank_to_null, div0, relative_change, week_start
 
 DEFAULT_SESSION_START = "session_start"
 DEFAULT_DURATION_PROPERTY = "duration_seconds"
@@ -99,9 +99,9 @@ def _flag_columns(df: DataFrame) -> list[Column]:
     ]
 
 
-def classify_with_mapping(events: DataFrame, resolved: DataFrame) -> DataFrame:
+def classify_with_mapping(events: DataFrame, resolved: DataFrame, week_rule: str = MONDAY_WEEKS) -> DataFrame:
     """Events with each company's mapping columns and the four flags."""
-    return _classified(placeable_events(events).withColumn("week_start", week_start("timestamp")), resolved)
+    return _classified(placeable_events(events).withColumn("week_start", week_start("timestamp", week_rule)), resolved)
 
 
 def _classified(rows: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -286,9 +286,9 @@ def signal_fields(weekly: DataFrame) -> DataFrame:
     )
 
 
-def weekly_signals_per_company(events: DataFrame, mappings: DataFrame) -> DataFrame:
+def weekly_signals_per_company(events: DataFrame, mappings: DataFrame, week_rule: str = MONDAY_WEEKS) -> DataFrame:
     resolved = event_mapping(mappings)
-    classified = classify_with_mapping(events, resolved)
+    classified = classify_with_mapping(events, resolved, week_rule)
     weekly = weekly_from_user_partials(user_week_partials(classified))
     return signal_fields(with_duration_change(weekly))
 

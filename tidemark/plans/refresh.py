@@ -12,13 +12,15 @@ commit marker per batch. Applying a batch:
 4. rewrites the dataset profile, then writes the batch's commit marker.
 
 A restart reads the markers and resumes after the last committed batch; a batch that failed
-before its marker is simply applied again.
+before its marker is simply applied again. So is a committed batch whose rows have changed since:
+the marker holds a fingerprint of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.operators import labels as L
 from tidemark.operators import scorecard as S
@@ -26,9 +28,16 @@ from tidemark.operators import signals as G
 from tidemark.operators.financials import FinancialStage, clean_transactions, combine_invoice_partials, invoice_partials, line_revenue
 from tidemark.operators.panel import scoring_panel
 from tidemark.plans.jobs import PANEL_COLUMNS, panel_columns, read_panel
+from tidemark.session import cut_lineage
 from tidemark.sources import tables as io
 
 KEY = ["company_id", "week_start"]
+MARKER = "batch_id int, changed_weeks int, panel_rows bigint, fingerprint string"
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A text that changes with the rows of the tables, but not with their order."""
+    return " ".join("{0}-{1}".format(*t.select(F.count("*"), F.coalesce(F.sum(F.xxhash64(*t.columns).cast("decimal(20, 0)")), F.lit(0))).first()) for t in tables)
 
 
 class PanelRefresh:
@@ -53,14 +62,16 @@ class PanelRefresh:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
-    def last_committed(self) -> int:
-        """The last batch whose commit marker exists, or -1."""
+    def committed(self) -> dict[int, str]:
+        """The fingerprint of each committed batch."""
         path = f"{self.store}/commits"
         if not self._exists(path):
-            return -1
-        marks = self.spark.read.schema("batch_id int, changed_weeks int, panel_rows bigint").json(path)
-        value = marks.agg(F.max("batch_id")).first()[0]
-        return -1 if value is None else int(value)
+            return {}
+        return {r.batch_id: r.fingerprint for r in self.spark.read.schema(MARKER).json(path).collect()}
+
+    def last_committed(self) -> int:
+        """The last batch whose commit marker exists, or -1."""
+        return max(self.committed(), default=-1)
 
     # one batch ------------------------------------------------------------------------------
     def _write_partials(self, batch_id: int, lines: DataFrame, events: DataFrame) -> None:
@@ -70,10 +81,14 @@ class PanelRefresh:
         ev.write.mode("overwrite").parquet(f"{self.store}/event_counts/batch_id={batch_id}")
         self._inv_schema, self._ev_schema = inv.schema, ev.schema
 
-    def rebuild(self) -> DataFrame:
-        """The labelled panel over every batch written so far."""
-        inv = self.spark.read.schema(self._inv_schema).parquet(f"{self.store}/invoice_partials")
-        ev = self.spark.read.schema(self._ev_schema).parquet(f"{self.store}/event_counts")
+    def rebuild(self, last_batch: int) -> DataFrame:
+        """The labelled panel over all batches up to ``last_batch``."""
+
+        def read(schema: StructType, name: str) -> DataFrame:
+            partials = self.spark.read.schema(StructType([*schema.fields, StructField("batch_id", IntegerType())])).parquet(f"{self.store}/{name}")
+            return partials.where(F.col("batch_id") <= last_batch).drop("batch_id")
+
+        inv, ev = read(self._inv_schema, "invoice_partials"), read(self._ev_schema, "event_counts")
         financial = FinancialStage(combine_invoice_partials(inv)).panel
         signals = G.signals_from_user_partials(G.user_partials_from_counts(ev, self.resolved))
         scored = S.scorecard(scoring_panel(financial, signals, self.feedback, self.profiles))
@@ -81,7 +96,7 @@ class PanelRefresh:
 
     def apply_batch(self, batch_id: int, lines: DataFrame, events: DataFrame) -> DataFrame:
         self._write_partials(batch_id, lines, events)
-        fresh = self.rebuild()
+        fresh = cut_lineage(self.rebuild(batch_id))  # compared and written
         row_hash = F.xxhash64(*[F.col(c) for c in PANEL_COLUMNS if c not in KEY])
         fresh_h = fresh.select(*KEY, row_hash.alias("_new"))
         if self._exists(self.panel_path):
@@ -105,18 +120,19 @@ class PanelRefresh:
         stored = read_panel(self.spark, self.panel_path)
         io.write_json_report(L.dataset_profile(stored), self.profile_path)
         marker = self.spark.createDataFrame(
-            [(batch_id, len(weeks), stored.count())], "batch_id int, changed_weeks int, panel_rows bigint"
+            [(batch_id, len(weeks), stored.count(), fingerprint(lines, events))], MARKER
         )
         marker.coalesce(1).write.mode("overwrite").json(f"{self.store}/commits/batch={batch_id}")
         return stored
 
     def run(self, batches: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-        """Applies the batches after the last committed one, in order; returns the stored panel."""
-        done = self.last_committed()
+        """Applies all batches from the first new or changed one on; returns the stored panel."""
+        done = self.committed()
+        unchanged = len(done) <= len(batches)
         for batch_id, (lines, events) in enumerate(batches):
-            if batch_id <= done:
-                continue
-            self.apply_batch(batch_id, lines, events)
+            unchanged = unchanged and done.get(batch_id) == fingerprint(lines, events)
+            if not unchanged:
+                self.apply_batch(batch_id, lines, events)
         return read_panel(self.spark, self.panel_path)
 
 

@@ -14,17 +14,24 @@ from tidemark.sources import tables as io
 from tidemark.streaming.partial_state import run_partial_stream, stream_folder
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def _status(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+
+
+def _identity(spark: SparkSession, path: str) -> str:
+    """What a stream's progress belongs to: a folder that gets new files, or one state of a file.
+
+    A stream never reads a file name twice, so a file that was replaced needs a stream of its own.
+    """
+    status = _status(spark, path)
+    return path if status.isDirectory() else f"{path}|{status.getLen()}|{status.getModificationTime()}"
 
 
 def _file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int) -> DataFrame:
     """A file stream over ``path``: a folder of files, or one file taken by name from its folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if not _is_folder(spark, path):
+    if not _status(spark, path).isDirectory():
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -45,7 +52,7 @@ def invoice_stream_financials(
         stage = FN.FinancialStage(FN.combine_invoice_partials(state))
         return stage.weekly.select("company_id", "week_start", *FN.MEASURES)
 
-    folder = stream_folder(state_root, "invoice_financials", invoice_path)
+    folder = stream_folder(state_root, "invoice_financials", _identity(spark, invoice_path))
     return run_partial_stream(spark, source, to_partials, from_partials, folder, continuous)
 
 
@@ -67,5 +74,5 @@ def events_stream_signals(
     def from_partials(state: DataFrame) -> DataFrame:
         return G.signals_from_user_partials(G.user_partials_from_counts(state, resolved)).select(*G.SIGNAL_FIELDS)
 
-    folder = stream_folder(state_root, "event_count_signals", events_path + "|" + mappings_path)
+    folder = stream_folder(state_root, "event_count_signals", _identity(spark, events_path) + "|" + mappings_path)
     return run_partial_stream(spark, source, to_partials, from_partials, folder, continuous)
