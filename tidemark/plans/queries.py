@@ -29,7 +29,7 @@ DENSE_COLUMNS = ["company_id", "week_start", *FN.MEASURES]
 IDENTITY_NOTE = "Borrower company formed from invoice customers; signals from its own event mapping."
 
 
-def _output(spark: SparkSession, data_dir: str, *parts: str) -> str:
+def folder_output(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A path of its own for the outputs that belong to each input folder."""
     return output_path(spark, f"{zlib.crc32(data_dir.encode()):08x}", *parts)
 
@@ -49,7 +49,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = FN.invoice_line_rejects(_pipe(spark, data_dir).invoice_lines)
-    return io.write_table(rejects, _output(spark, data_dir, "quarantine", "invoice_lines"))
+    return io.write_table(rejects, folder_output(spark, data_dir, "quarantine", "invoice_lines"))
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def events_in_range(
 
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = G.event_rejects(_pipe(spark, data_dir).events)
-    return io.write_table(rejects, _output(spark, data_dir, "quarantine", "product_events"))
+    return io.write_table(rejects, folder_output(spark, data_dir, "quarantine", "product_events"))
 
 
 def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def connector_signals_export(spark: SparkSession, data_dir: str, identity_note:
     signals = p.signals.select(*G.SIGNAL_FIELDS)
     G.check_output_contract(signals, p.resolved_mappings)
     export = G.connector_export(signals, p.resolved_mappings, identity_note)
-    return io.write_table(export, _output(spark, data_dir, "tables", "behavioral_signals"))
+    return io.write_table(export, folder_output(spark, data_dir, "tables", "behavioral_signals"))
 
 
 def mean_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,13 +247,13 @@ def trainable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = L.dataset_profile(L.with_labels(_pipe(spark, data_dir).financial_panel))
-    return io.write_json_report(profile, _output(spark, data_dir, "reports", "dataset_profile"))
+    return io.write_json_report(profile, folder_output(spark, data_dir, "reports", "dataset_profile"))
 
 
 # portfolio ----------------------------------------------------------------------------------
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = P.order_latest(_pipe(spark, data_dir).latest_scores.select(*P.LATEST_SCORE_COLUMNS))
-    written = io.write_table(latest, _output(spark, data_dir, "tables", "latest_scores"))
+    written = io.write_table(latest, folder_output(spark, data_dir, "tables", "latest_scores"))
     return P.order_latest(written)
 
 
@@ -394,7 +394,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "behavioral_records": P.behavioral_records(export, enriched),
         "financial_records": P.financial_records(panel, enriched),
     }
-    paths = serving.write_serving_tables(tables, _output(spark, data_dir, "serving"))
+    paths = serving.write_serving_tables(tables, folder_output(spark, data_dir, "serving"))
     loaded = serving.load_serving_tables(spark, paths, p.names)
     scores = loaded["score_records"].select(
         "arr",
@@ -454,7 +454,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, prep, _ = _fitted(_pipe(spark, data_dir))
     train = prep.transform(rows.where(F.col("split") == "train"), [*KEY, "bad_outcome_8w"])
     fit = R.fit_logistic(train, prep, "bad_outcome_8w")
-    path = _output(spark, data_dir, "models", "logistic_8w")
+    path = folder_output(spark, data_dir, "models", "logistic_8w")
     fit.model.write().overwrite().save(path + "/model")
     _save_model_metadata(spark, path, "logistic_regression", prep.feature_names, "bad_outcome_8w")
     return R.coefficient_table(spark, fit)
@@ -464,7 +464,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, prep, _ = _fitted(_pipe(spark, data_dir))
     wide = prep.transform(rows, [*KEY, "split", "bad_outcome_8w"])
     model, assembler = R.fit_boosted_trees(wide, prep, "bad_outcome_8w")
-    path = _output(spark, data_dir, "models", "boosted_trees_8w")
+    path = folder_output(spark, data_dir, "models", "boosted_trees_8w")
     model.write().overwrite().save(path + "/model")
     _save_model_metadata(spark, path, "gbt_classifier", prep.feature_names, "bad_outcome_8w")
     return R.gbt_probability(model, assembler, wide, [*KEY, "split"])
@@ -536,7 +536,7 @@ def rule_score_average_precision(spark: SparkSession, data_dir: str) -> DataFram
 
 def rule_split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = E.split_metrics(_rule_rows(_pipe(spark, data_dir)))
-    return io.write_json_report(metrics, _output(spark, data_dir, "reports", "rule_split_metrics"))
+    return io.write_json_report(metrics, folder_output(spark, data_dir, "reports", "rule_split_metrics"))
 
 
 # whole jobs -----------------------------------------------------------------------------------
@@ -544,21 +544,21 @@ def build_scoring_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.plans import jobs
 
     return jobs.build_scoring_panel(
-        spark, _pipe(spark, data_dir), _output(spark, data_dir, "tables", "scoring_panel"), _output(spark, data_dir, "reports", "dataset_profile")
+        spark, _pipe(spark, data_dir), folder_output(spark, data_dir, "tables", "scoring_panel"), folder_output(spark, data_dir, "reports", "dataset_profile")
     )
 
 
 def train_and_publish_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.plans import jobs
 
-    panel_path = _output(spark, data_dir, "tables", "scoring_panel")
-    jobs.build_scoring_panel(spark, _pipe(spark, data_dir), panel_path, _output(spark, data_dir, "reports", "dataset_profile"))
+    panel_path = folder_output(spark, data_dir, "tables", "scoring_panel")
+    jobs.build_scoring_panel(spark, _pipe(spark, data_dir), panel_path, folder_output(spark, data_dir, "reports", "dataset_profile"))
     return jobs.train_and_publish_scores(
         spark,
         panel_path,
-        _output(spark, data_dir, "tables", "published_scores"),
-        _output(spark, data_dir, "reports", "model_metrics"),
-        _output(spark, data_dir, "models", "risk_8w"),
+        folder_output(spark, data_dir, "tables", "published_scores"),
+        folder_output(spark, data_dir, "reports", "model_metrics"),
+        folder_output(spark, data_dir, "models", "risk_8w"),
     )
 
 
@@ -567,8 +567,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.plans import jobs
 
     train_and_publish_scores(spark, data_dir)
-    panel = jobs.read_panel(spark, _output(spark, data_dir, "tables", "scoring_panel"))
-    return jobs.score_with_saved_model(spark, panel, _output(spark, data_dir, "models", "risk_8w"), _output(spark, data_dir, "tables", "saved_model_scores"))
+    panel = jobs.read_panel(spark, folder_output(spark, data_dir, "tables", "scoring_panel"))
+    return jobs.score_with_saved_model(spark, panel, folder_output(spark, data_dir, "models", "risk_8w"), folder_output(spark, data_dir, "tables", "saved_model_scores"))
 
 
 # streams --------------------------------------------------------------------------------------
@@ -576,14 +576,14 @@ def invoice_stream_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.streaming import jobs as streams
 
     p = _pipe(spark, data_dir)
-    return streams.invoice_stream_financials(spark, p.inputs.invoice_lines, _output(spark, data_dir, "streams"))
+    return streams.invoice_stream_financials(spark, p.inputs.invoice_lines, folder_output(spark, data_dir, "streams"))
 
 
 def events_stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.streaming import jobs as streams
 
     p = _pipe(spark, data_dir)
-    return streams.events_stream_signals(spark, p.inputs.product_events, p.inputs.event_mappings, _output(spark, data_dir, "streams"))
+    return streams.events_stream_signals(spark, p.inputs.product_events, p.inputs.event_mappings, folder_output(spark, data_dir, "streams"))
 
 
 # model evaluation and assignment balance ------------------------------------------------------
