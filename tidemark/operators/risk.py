@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import clip, nan_to_null
+from tidemark.operators.quantiles import feature_values
+from tidemark.operators.quantiles import medians as medians_of
 
 NUMERIC_FEATURES = [
     "mrr",
@@ -134,8 +136,7 @@ def fit_feature_prep(train: DataFrame, candidates: list[str] = NUMERIC_FEATURES)
     """Fitted on train rows only: median fill, mean and sample deviation, seen categories."""
     present = train.select([F.count(nan_to_null(F.col(f).cast("double"))).alias(f) for f in candidates]).first()
     numeric = [f for f in candidates if present[f] > 0]
-    medians_row = train.select([F.median(nan_to_null(F.col(f).cast("double"))).alias(f) for f in numeric]).first()
-    medians = {f: float(medians_row[f]) for f in numeric}
+    medians = {r.feature: r.median for r in medians_of(feature_values(train, numeric), "feature").collect()}  # one per feature
     filled = [F.coalesce(nan_to_null(F.col(f).cast("double")), F.lit(medians[f])) for f in numeric]
     moments = train.select(
         *[F.avg(c).alias(f"m_{f}") for c, f in zip(filled, numeric)],
