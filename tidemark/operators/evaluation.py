@@ -72,27 +72,26 @@ def average_precision(rows: DataFrame, include_all: bool = True) -> DataFrame:
     return placed.groupBy("split").agg(F.avg(F.when(F.col("y") == 1, precision)).alias("average_precision"))
 
 
-def split_metrics(rows: DataFrame) -> DataFrame:
-    """Per split of train/validation/test: rows, positive rate, AUC, AP and Brier score."""
-    spark = rows.sparkSession
+def group_metrics(rows: DataFrame) -> DataFrame:
+    """Per value of ``split``: rows, positive rate, AUC, AP and Brier score; the last three are null
+    unless both outcomes occur."""
     basics = rows.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.col("y").cast("double")).alias("positive_rate"),
         F.avg((F.col("s") - F.col("y")) ** 2).alias("brier"),
         F.countDistinct("y").alias("classes"),
     )
-    names = spark.createDataFrame([(s, i) for i, s in enumerate(SPLITS)], "split string, _order int")
-    joined = (
-        names.join(basics, "split", "left")
-        .join(roc_auc(rows, include_all=False), "split", "left")
-        .join(average_precision(rows, include_all=False), "split", "left")
-    )
-    both = F.coalesce(F.col("classes"), F.lit(0)) == 2
-    return joined.orderBy("_order").select(
-        "split",
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        "positive_rate",
-        F.when(both, F.col("roc_auc")).alias("roc_auc"),
-        F.when(both, F.col("average_precision")).alias("average_precision"),
-        F.when(both, F.col("brier")).alias("brier"),
-    )
+    joined = basics.join(roc_auc(rows, include_all=False), "split").join(average_precision(rows, include_all=False), "split")
+    return joined.select("split", "rows", "positive_rate", *(F.when(F.col("classes") == 2, F.col(c)).alias(c) for c in ("roc_auc", "average_precision", "brier")))
+
+
+def split_metrics(rows: DataFrame, *sets: str) -> DataFrame:
+    """``group_metrics`` of train, validation and test, in this order; empty splits have 0 rows.
+
+    With ``sets``, ``rows`` also has a column ``feature_set``, and each set gets its three splits.
+    """
+    names = [(x, s) for x in sets or [""] for s in SPLITS]
+    order = rows.sparkSession.createDataFrame([(x, s, f"{x}/{s}", i) for i, (x, s) in enumerate(names)], "feature_set string, split string, _name string, _order int")
+    found = group_metrics(rows.withColumn("split", F.concat_ws("/", F.col("feature_set") if sets else F.lit(""), "split"))).withColumnRenamed("split", "_name")
+    columns = [*(["feature_set"] if sets else []), "split", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "positive_rate", "roc_auc", "average_precision", "brier"]
+    return order.join(found, "_name", "left").orderBy("_order").select(*columns)

@@ -8,7 +8,7 @@ and are applied back as column expressions, which keeps scoring inside codegen.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -48,6 +48,8 @@ NUMERIC_FEATURES = [
     "concentration_score",
     "capital_ready_rule_score",
 ]
+FINANCIAL_FEATURES = NUMERIC_FEATURES[: NUMERIC_FEATURES.index("invoice_count") + 1]
+BEHAVIORAL_FEATURES = NUMERIC_FEATURES[len(FINANCIAL_FEATURES) : NUMERIC_FEATURES.index("support_ticket_count") + 1]
 CATEGORY = "company_segment"
 UNKNOWN_CATEGORY = "unknown"
 MIN_WEEKS = 10
@@ -114,6 +116,10 @@ class FeaturePrep:
     def feature_names(self) -> list[str]:
         return self.numeric + self.indicator_names
 
+    def restricted(self, features: list[str]) -> FeaturePrep:
+        """The same preparation for some of the numeric features, without the categories."""
+        return replace(self, numeric=[f for f in self.numeric if f in features], categories=[], indicator_names=[])
+
     def value_exprs(self) -> list[tuple[str, Column]]:
         """Filled and standardised numeric values, then 0/1 category indicators."""
         out = []

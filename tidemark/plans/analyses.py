@@ -79,7 +79,28 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     risks = F.array(*(F.struct(F.lit(name).alias("split"), F.col(c).alias("s")) for name, c in (("model", "ml_bad_outcome_probability_8w"), ("scorecard", "rule_risk"))))
     known = scored.where("bad_outcome_8w is not null").select(*KEY, F.col("bad_outcome_8w").alias("y"), F.explode(risks).alias("risk")).select(*KEY, "y", "risk.*")
-    brier = known.groupBy("split").agg(F.count("*").alias("rows"), F.avg((F.col("s") - F.col("y")) ** 2).alias("brier"))
-    metrics = brier.join(E.roc_auc(known, include_all=False), "split").join(E.average_precision(known, include_all=False), "split")
+    metrics = E.group_metrics(known)
     io.write_json_report(metrics.withColumnRenamed("split", "predictor"), folder_output(spark, data_dir, "reports", "walk_forward_metrics"))
     return scored
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well risk models on financial, behavioural or all features predict, split by split.
+
+    Features are prepared once, and each model is fitted on its columns of the prepared rows.
+    """
+    panel = ScoringPipeline.from_dir(spark, data_dir).materialized_panel
+    rows = trainable_rows(panel)
+    rows = rows.withColumn("split", R.split_column(R.split_bounds(rows)))
+    train = rows.where("split = 'train'")
+    prep = R.fit_feature_prep(train)
+    prepared = cut_lineage(prep.transform(train, ["bad_outcome_8w"]))
+    sets = {
+        "financial": prep.restricted(R.FINANCIAL_FEATURES),
+        "behavioral": prep.restricted(R.BEHAVIORAL_FEATURES),
+        "financial_behavioral": prep.restricted(R.FINANCIAL_FEATURES + R.BEHAVIORAL_FEATURES),
+        "all": prep,
+    }
+    risks = F.array(*(F.struct(F.lit(name).alias("feature_set"), R.probability_expr(part, R.fit_logistic(prepared, part, "bad_outcome_8w")).alias("s")) for name, part in sets.items()))
+    scored = rows.select(*KEY, "split", F.col("bad_outcome_8w").alias("y"), F.explode(risks).alias("risk")).select(*KEY, "split", "y", "risk.*")
+    return E.split_metrics(cut_lineage(scored), *sets)
