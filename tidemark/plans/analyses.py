@@ -11,6 +11,9 @@ from tidemark.operators import portfolio as P
 from tidemark.operators import risk as R
 from tidemark.operators import signals as G
 from tidemark.operators import underwriting as U
+from tidemark.operators.audits import event_mapping_gaps as gaps_of
+from tidemark.operators.audits import mrr_change_drivers as changes_of
+from tidemark.operators.audits import score_versions as versions_of
 from tidemark.operators.backtest import walk_forward
 from tidemark.operators.drift import feature_drift as drift_of
 from tidemark.operators.labels import MIN_MRR, trainable_rows
@@ -104,3 +107,21 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     risks = F.array(*(F.struct(F.lit(name).alias("feature_set"), R.probability_expr(part, R.fit_logistic(prepared, part, "bad_outcome_8w")).alias("s")) for name, part in sets.items()))
     scored = rows.select(*KEY, "split", F.col("bad_outcome_8w").alias("y"), F.explode(risks).alias("risk")).select(*KEY, "split", "y", "risk.*")
     return E.split_metrics(cut_lineage(scored), *sets)
+
+
+def mrr_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, returning, growing, shrinking and lost customers behind each change of MRR."""
+    stage = ScoringPipeline.from_dir(spark, data_dir).financial
+    return changes_of(stage.partials, stage.assignment, stage.grid)
+
+
+def score_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which score, tier and action were known for each company and week at any time."""
+    p = ScoringPipeline.from_dir(spark, data_dir)
+    return versions_of(p.scoring_panel, p.feedback)
+
+
+def event_mapping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event names that go uncounted, or that a mapping names in vain."""
+    p = ScoringPipeline.from_dir(spark, data_dir)
+    return gaps_of(p.classified_events, p.resolved_mappings)
