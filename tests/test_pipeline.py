@@ -139,10 +139,10 @@ def test_refresh_resumes_and_equals_full_build(spark, small_dir):
 
 def test_published_model_can_be_loaded(spark, small_dir):
     from tidemark.plans import jobs
-    from tidemark.session import output_path
+    from tidemark.plans.queries import folder_output
 
     Q.train_and_publish_scores(spark, small_dir)
-    model, meta = jobs.load_published_model(spark, output_path(spark, "models", "risk_8w"))
+    model, meta = jobs.load_published_model(spark, folder_output(spark, small_dir, "models", "risk_8w"))
     assert meta.target == "bad_outcome_8w" and meta.model_type == "logistic_regression"
     assert len(meta.features) == model.numFeatures
 
@@ -268,7 +268,7 @@ def test_continuous_invoice_stream(spark, small_dir):
 
 
 def test_jobs_write_their_tables_and_reports(spark, small_dir):
-    from tidemark.session import output_path
+    from tidemark.plans.queries import folder_output
 
     expected = {
         ("tables", "latest_scores"): Q.latest_scores,
@@ -280,6 +280,6 @@ def test_jobs_write_their_tables_and_reports(spark, small_dir):
     }
     for parts, query in expected.items():
         returned = query(spark, small_dir).count()
-        path = output_path(spark, *parts)
+        path = folder_output(spark, small_dir, *parts)
         stored = spark.read.json(path) if parts[0] == "reports" else spark.read.parquet(path)
         assert stored.count() == returned, parts
