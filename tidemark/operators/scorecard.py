@@ -33,7 +33,6 @@ TIER_EDGES = [85.0, 70.0, 55.0]
 CREDIT_ACTIONS = ["Advance eligible", "Monitor", "Review", "Declined"]
 ADVANCE_RATES = [0.875, 0.75, 0.575, 0.0]
 RULE_WEIGHT, ML_WEIGHT = 0.65, 0.35
-MODEL_VERSION = "rule_score_v1"
 
 SIGNAL_SCORE_COLUMNS = [name for name, *_ in SUB_SCORES] + ["retention_score"]
 
