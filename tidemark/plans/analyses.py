@@ -17,6 +17,7 @@ from tidemark.operators.audits import score_versions as versions_of
 from tidemark.operators.backtest import walk_forward
 from tidemark.operators.drift import feature_drift as drift_of
 from tidemark.operators.labels import MIN_MRR, trainable_rows
+from tidemark.operators.lead_times import signal_lead_times as lead_times_of
 from tidemark.operators.sessions import customer_cohorts as cohorts_of
 from tidemark.operators.sessions import user_sessions as sessions_of
 from tidemark.plans.pipeline import ScoringPipeline
@@ -125,3 +126,8 @@ def event_mapping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event names that go uncounted, or that a mapping names in vain."""
     p = ScoringPipeline.from_dir(spark, data_dir)
     return gaps_of(p.classified_events, p.resolved_mappings)
+
+
+def signal_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each behavioural signal foretells the change of MRR, by weeks between them."""
+    return lead_times_of(ScoringPipeline.from_dir(spark, data_dir).scoring_panel)
