@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import cents_to_amount, div0, is_finite, money_cents, relative_change, week_start
 from tidemark.operators.financials import company_window, dense_grid
+from tidemark.session import cut_lineage
 
 
 def subscription_financials(subscriptions: DataFrame) -> DataFrame:
@@ -17,8 +18,8 @@ def subscription_financials(subscriptions: DataFrame) -> DataFrame:
     it counts as cancelled. Rows lacking a company, customer, start or a finite price above 0 are
     dropped, an end that isn't later than the start is none, and repeated rows count each time.
 
-    Starts and ends are summed to customer and week before anything else, so a customer with very
-    many subscriptions is no more work later on than one whose price changes as often.
+    Starts and ends are summed to customer and week and written once, so the records are read once,
+    and a customer with very many subscriptions is no more work than one whose price changes as often.
     """
     usable = subscriptions.where(is_finite("monthly_price") & (F.col("monthly_price") > 0)).dropna(subset=["company_id", "customer_id", "started_on"])
     usable = usable.withColumn("ended_on", F.when(F.col("ended_on") > F.col("started_on"), F.col("ended_on")))
@@ -31,9 +32,10 @@ def subscription_financials(subscriptions: DataFrame) -> DataFrame:
     customer = ["company_id", "customer_id"]
     weekly = usable.select(*customer, F.explode(changes).alias("change")).select(*customer, "change.*")
     weekly = weekly.groupBy(*customer, "week_start").agg(F.sum("subscriptions").alias("subscriptions"), F.sum("cents").alias("cents"), F.count_if(F.col("subscriptions") < 0).alias("cancelled"))
+    weekly = cut_lineage(weekly)
 
     # What a customer pays stays the same until their next change.
-    last = usable.select(F.max(week_start(F.greatest("started_on", "ended_on")))).scalar()
+    last = weekly.select(F.max("week_start")).scalar()
     order = Window.partitionBy(*customer).orderBy("week_start")
     until = F.coalesce(F.date_sub(F.lead("week_start").over(order), 7), last)
     steps = weekly.select(*customer, "week_start", "cancelled", F.sum("subscriptions").over(order).alias("active"), F.sum("cents").over(order).alias("cents"), until.alias("until"))
@@ -47,8 +49,7 @@ def subscription_financials(subscriptions: DataFrame) -> DataFrame:
     )
 
     counts = ["active_subscriptions", "cancelled_subscriptions", "active_customers"]
-    bounds = usable.select(F.explode(F.array("started_on", "ended_on")).alias("day")).select(week_start("day").alias("week_start"))
-    grid = dense_grid(usable.select("company_id").distinct(), bounds)
+    grid = dense_grid(weekly.select("company_id").distinct(), weekly)
     filled = grid.join(sums, ["company_id", "week_start"], "left").fillna(0, [*counts, "cents", "top_cents"]).withColumn("mrr", cents_to_amount("cents"))
     return filled.select(
         "company_id",
