@@ -5,9 +5,9 @@ built per (language, source), then merged per language and over everything. A th
 above the median of the group that a document belongs to, so a source whose texts are
 all rich in symbols, or a language with long words, is judged by its own habits. How far above
 follows from the lower half of the group alone: poor documents have high values, so they can't
-loosen the threshold that is to reject them while they are fewer than the others. A group with
-few documents takes the thresholds of its language, or of all documents. Documents then join
-the thresholds of their group.
+loosen the threshold that is to reject them while they are fewer than the others. The quantiles of
+a group are blended with those of its language, and these with those of all documents: the more
+documents a group has, the more its own count. Documents then join the thresholds of their group.
 
 A fixed base rule rejects texts that are too short or mostly repeat themselves, in any group.
 
@@ -28,10 +28,12 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 # A threshold lies this many times the distance from lower quartile to median above the median.
 SPREADS = 12.0
-MIN_GROUP = 200  # documents a group needs for thresholds of its own
+# With so many documents, a group's own quantiles count half, and those of the wider group half.
+HALF_OWN = 200
 RATIOS = ("symbol_share", "word_length", "duplicate_line_share")
-# The least threshold of each ratio, for groups in which nearly all texts have the same value.
-FLOORS = {"symbol_share": 0.03, "word_length": 12.0, "duplicate_line_share": 0.5}
+# The least distance from lower quartile to median, for groups in which nearly all texts are alike:
+# a symbol in 400 characters, half a character a word, a repeated line in 25.
+LEAST_SPREAD = {"symbol_share": 0.0025, "word_length": 0.5, "duplicate_line_share": 0.04}
 
 
 def _let(value: Column, body) -> Column:
@@ -95,10 +97,17 @@ def quality_thresholds(measured: DataFrame, lang: str = "lang", source: str = "s
 
     groups = sketches.join(merged(["lang"], "lang").withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(merged([], "all")))
 
+    def quantile(r: str, q: float) -> Column:
+        value = F.kll_sketch_get_quantile_double(f"all_{r}", F.lit(q))
+        for prefix in ("lang_", ""):
+            n = F.col(f"{prefix}n").cast("double")
+            own = n * n / (n * n + HALF_OWN**2)
+            value = own * F.kll_sketch_get_quantile_double(f"{prefix}{r}", F.lit(q)) + (1 - own) * value
+        return value
+
     def fence(r: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(r)).when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{r}")).otherwise(F.col(f"all_{r}"))
-        lower, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
-        return F.greatest(F.lit(FLOORS[r]), middle + SPREADS * (middle - lower)).alias(f"max_{r}")
+        middle = quantile(r, 0.5)
+        return (middle + SPREADS * F.greatest(middle - quantile(r, 0.25), F.lit(LEAST_SPREAD[r]))).alias(f"max_{r}")
 
     return groups.select("lang", "source", *(fence(r) for r in RATIOS))
 
