@@ -16,6 +16,7 @@ from tidemark.plans import queries as Q
 from tidemark.plans.pipeline import ScoringPipeline
 from tidemark.plans.refresh import REFRESH_COLUMNS, PanelRefresh
 from tidemark.sources.tables import INVOICE_SCHEMA
+from tidemark.streaming import partial_state
 
 
 @pytest.fixture
@@ -48,6 +49,42 @@ def test_refresh_applies_changed_batches_again(spark, growing_dir, tmp_path):
         assert compare(got.toPandas(), p.labelled_panel.select(*REFRESH_COLUMNS).toPandas()) == []
 
 
+def test_refresh_goes_on_after_a_failure_and_drops_vanished_weeks(spark, small_dir, tmp_path, monkeypatch):
+    p = ScoringPipeline.from_dir(spark, small_dir)
+
+    def refresh(store: str, until: str, *edges: str):
+        edges = ["1900-01-01", *edges, until]
+        batches = [tuple(t.where((F.col(c) >= low) & (F.col(c) < high)) for t, c in ((p.invoice_lines, "InvoiceDate"), (p.events, "timestamp"))) for low, high in zip(edges, edges[1:])]
+        return PanelRefresh(spark, str(tmp_path / store), p.mappings, p.feedback, p.profiles).run(batches).select(*REFRESH_COLUMNS).toPandas()
+
+    refresh("store", "2100-01-01", "2023-06-01")
+    apply = PanelRefresh.apply_batch
+
+    def fail_later(self, batch_id, *args):
+        if batch_id:
+            raise RuntimeError("lost")
+        apply(self, batch_id, *args)
+
+    # The first batch has changed, and the job ends before the second one, which hasn't, is applied again.
+    monkeypatch.setattr(PanelRefresh, "apply_batch", fail_later)
+    with pytest.raises(RuntimeError):
+        refresh("store", "2023-10-01", "2023-05-01")
+    monkeypatch.undo()
+    got = refresh("store", "2023-10-01", "2023-05-01")
+    assert compare(got, refresh("new", "2023-10-01")) == []
+
+
+def test_sums_of_many_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partial_state, "MERGED", 2)
+    sums = partial_state.StoredSums(spark, str(tmp_path / "sums"), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    for number in [*range(7), 5, 6, 7, 8]:  # a job that starts again with batch 5
+        n = number + (10 if number == 5 else 0)
+        found = sums.add(number, spark.createDataFrame([("every", n), (f"only {number}", 1)], "key string, n long"))
+    assert sums.tables(8) == [str(tmp_path / "sums" / "8" / "0")]
+    rows = [(r.key, r.n) for r in found.collect()]
+    assert sorted(rows) == sorted([("every", 28 + 10), ("every", 8), *((f"only {i}", 1) for i in range(9))])
+
+
 def test_a_result_stays_while_another_folder_is_processed(spark, small_dir, growing_dir):
     held = Q.dataset_profile(spark, small_dir)
     before = held.collect()

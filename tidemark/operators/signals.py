@@ -183,6 +183,12 @@ def event_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def combine_event_counts(counts: DataFrame) -> DataFrame:
+    """``event_counts`` of several batches summed back to one row per key."""
+    sums = [F.sum(c).alias(c) for c in ("events", "duration_sum", "duration_n")]
+    return counts.groupBy("company_id", "week_start", "user_id", "event_name").agg(*sums)
+
+
 def user_partials_from_counts(counts: DataFrame, resolved: DataFrame) -> DataFrame:
     """The sums of ``user_week_partials`` from stored ``event_counts`` of any number of batches."""
     usable = F.col("duration_property").isin(*DURATION_COLUMNS)

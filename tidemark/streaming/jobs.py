@@ -53,7 +53,7 @@ def invoice_stream_financials(
         return stage.weekly.select("company_id", "week_start", *FN.MEASURES)
 
     folder = stream_folder(state_root, "invoice_financials", _identity(spark, invoice_path))
-    return run_partial_stream(spark, source, to_partials, from_partials, folder, continuous)
+    return run_partial_stream(spark, source, to_partials, FN.combine_invoice_partials, from_partials, folder, continuous)
 
 
 def events_stream_signals(
@@ -75,4 +75,4 @@ def events_stream_signals(
         return G.signals_from_user_partials(G.user_partials_from_counts(state, resolved)).select(*G.SIGNAL_FIELDS)
 
     folder = stream_folder(state_root, "event_count_signals", _identity(spark, events_path) + "|" + mappings_path)
-    return run_partial_stream(spark, source, to_partials, from_partials, folder, continuous)
+    return run_partial_stream(spark, source, to_partials, G.combine_event_counts, from_partials, folder, continuous)

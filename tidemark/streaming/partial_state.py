@@ -1,12 +1,17 @@
-"""Structured Streaming with additive partial aggregates as state.
-
-Each micro-batch is reduced to additive partial sums (per customer, week and invoice, or per
-company, week and user) and written under ``state/batch_id=N``, replacing any earlier write of
-the same batch. A batch replayed after a restart therefore overwrites itself instead of
-counting twice, and the stream's checkpoint guarantees no batch is skipped. After every
-batch the result is recomputed from all partials and the output table is overwritten, so
-weeks touched by late rows are restated. Partials are much smaller than the raw rows, and
-results that depend on all data (such as the revenue ranking of customers) stay exact.
+"""Additive sums of numbered batches as the state of streams and of the weekly refresh.
+
+Each batch is reduced to additive partial sums (per customer, week and invoice, or per company,
+week and user) and stored under its number, replacing any earlier write of the same batch. A
+batch replayed after a restart therefore overwrites itself instead of counting twice, and a
+stream's checkpoint guarantees that no batch is skipped.
+
+The sums of ``MERGED`` batches are merged into one table, so are ``MERGED`` merged tables, and so
+on. Reading all sums takes a number of tables that grows with the logarithm of the batches, and
+sums that many batches add to are read once.
+
+After every batch the result is computed from all sums and the output table is overwritten, so
+weeks touched by late rows are restated. Sums are much smaller than the raw rows, and results
+that depend on all data (such as the revenue ranking of customers) stay exact.
 """
 
 from __future__ import annotations
@@ -19,6 +24,47 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.sources import tables as io
 
 
+MERGED = 8  # tables that are merged into one
+
+
+class StoredSums:
+    """Sums of the batches 0, 1, ... below ``path``; ``merge`` adds up rows with equal keys."""
+
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.path = path
+        self.merge = merge
+
+    def _table(self, batches: int, first: int) -> str:
+        return f"{self.path}/{batches}/{first}"
+
+    def tables(self, end: int) -> list[str]:
+        """The fewest tables that hold the sums of all batches before ``end``."""
+        found = []
+        while end:
+            batches = 1
+            while end % (batches * MERGED) == 0:
+                batches *= MERGED
+            end -= batches
+            found.append(self._table(batches, end))
+        return found
+
+    def add(self, number: int, sums: DataFrame) -> DataFrame:
+        """Store the sums of batch ``number`` and return those of all batches up to it.
+
+        Earlier batches are complete by now, so full groups of them that end here are merged.
+        """
+        reader = self.spark.read.schema(sums.schema)
+        batches = MERGED
+        while number and number % batches == 0:
+            step = batches // MERGED
+            parts = [self._table(step, first) for first in range(number - batches, number, step)]
+            self.merge(reader.parquet(*parts)).write.mode("overwrite").parquet(self._table(batches, number - batches))
+            batches *= MERGED
+        sums.write.mode("overwrite").parquet(self._table(1, number))
+        return reader.parquet(self._table(1, number), *self.tables(number))
+
+
 def stream_folder(root: str, name: str, source: str) -> str:
     """A folder per stream and source, so two sources never share offsets or state."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
@@ -29,6 +75,7 @@ def run_partial_stream(
     spark: SparkSession,
     source: DataFrame,
     to_partials: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
     from_partials: Callable[[DataFrame], DataFrame],
     folder: str,
     continuous: bool = False,
@@ -37,16 +84,13 @@ def run_partial_stream(
 
     Returns the streaming query handle when continuous, else a reader of the output table.
     """
-    state_path = f"{folder}/state"
+    state = StoredSums(spark, f"{folder}/sums", merge)
     output = f"{folder}/output"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partials = to_partials(batch)
-        partials.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-        state = spark.read.schema(partials.schema).parquet(state_path)
-        io.write_table(from_partials(state), output)
+        io.write_table(from_partials(state.add(batch_id, to_partials(batch))), output)
 
-    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress")
     if continuous:
         return writer.trigger(processingTime="1 minute").start()
     query = writer.trigger(availableNow=True).start()
