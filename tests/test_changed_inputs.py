@@ -16,6 +16,7 @@ from tidemark.plans import queries as Q
 from tidemark.plans.pipeline import ScoringPipeline
 from tidemark.plans.refresh import REFRESH_COLUMNS, PanelRefresh
 from tidemark.sources.tables import INVOICE_SCHEMA
+from tidemark.streaming import jobs as streams
 from tidemark.streaming import partial_state
 
 
@@ -108,3 +109,34 @@ def test_weeks_start_after_the_day_that_the_rule_names(spark):
     assert got == {"W-SUN": date(2024, 1, 8), "W-MON": date(2024, 1, 9), "W-TUE": date(2024, 1, 10), "W-WED": date(2024, 1, 11), "W-THU": date(2024, 1, 12), "W-FRI": date(2024, 1, 13), "W-SAT": date(2024, 1, 7)}
     with pytest.raises(ValueError):
         week_start("at", "W-XYZ")
+
+
+def _count_results(monkeypatch) -> list[str]:
+    """The paths that streams write results to, one entry for each time."""
+    paths, write = [], partial_state.io.write_table
+    monkeypatch.setattr(partial_state.io, "write_table", lambda df, path: (paths.append(path), write(df, path))[1])
+    return paths
+
+
+def _in_files(spark, table: str, folder: str, files: int) -> str:
+    spark.read.parquet(table).repartition(files).write.parquet(folder)
+    return folder
+
+
+def test_event_stream_computes_its_result_once_for_many_files(spark, small_dir, tmp_path, monkeypatch):
+    source = _in_files(spark, f"{small_dir}/product_events.parquet", str(tmp_path / "events"), 3)
+    args = spark, source, f"{small_dir}/event_mappings.parquet", str(tmp_path / "state")
+
+    def fail(df, path):
+        raise RuntimeError("lost")
+
+    # The first run ends when all files are read, before it has written a result.
+    monkeypatch.setattr(partial_state.io, "write_table", fail)
+    with pytest.raises(Exception, match="lost"):
+        streams.events_stream_signals(*args)
+    monkeypatch.undo()
+    results = _count_results(monkeypatch)
+    got = streams.events_stream_signals(*args).toPandas()
+    assert len(results) == 1
+    want = Q.signals_per_company_config(spark, small_dir).toPandas()
+    assert compare(got[want.columns], want, rel=1e-9, abs_=1e-9) == []

@@ -9,9 +9,11 @@ The sums of ``MERGED`` batches are merged into one table, so are ``MERGED`` merg
 on. Reading all sums takes a number of tables that grows with the logarithm of the batches, and
 sums that many batches add to are read once.
 
-After every batch the result is computed from all sums and the output table is overwritten, so
-weeks touched by late rows are restated. Sums are much smaller than the raw rows, and results
-that depend on all data (such as the revenue ranking of customers) stay exact.
+The result is computed from all sums and overwrites the output table, so weeks touched by late rows
+are restated. A continuous stream does so after every batch; a run that stops once it has read what
+is available does so once, at its end, since computing all weeks anew for each batch would make its
+cost grow with the square of the input. Sums are much smaller than the raw rows, and results that
+depend on all data (such as the revenue ranking of customers) stay exact.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidemark.sources import tables as io
 
@@ -62,7 +65,17 @@ class StoredSums:
             self.merge(reader.parquet(*parts)).write.mode("overwrite").parquet(self._table(batches, number - batches))
             batches *= MERGED
         sums.write.mode("overwrite").parquet(self._table(1, number))
-        return reader.parquet(self._table(1, number), *self.tables(number))
+        return self._up_to(number, sums.schema)
+
+    def _up_to(self, number: int, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._table(1, number), *self.tables(number))
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The sums of all batches stored so far, also by earlier runs."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/1")
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        numbers = [int(f.getPath().getName()) for f in files.listStatus(folder)] if files.exists(folder) else []
+        return self._up_to(max(numbers), schema) if numbers else self.spark.createDataFrame([], schema)
 
 
 def stream_folder(root: str, name: str, source: str) -> str:
@@ -88,11 +101,14 @@ def run_partial_stream(
     output = f"{folder}/output"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        io.write_table(from_partials(state.add(batch_id, to_partials(batch))), output)
+        sums = state.add(batch_id, to_partials(batch))
+        if continuous:
+            io.write_table(from_partials(sums), output)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress")
     if continuous:
         return writer.trigger(processingTime="1 minute").start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    return spark.read.parquet(output)
+    # Also without new batches: an earlier run may have ended before it wrote its result.
+    return io.write_table(from_partials(state.read(to_partials(source).schema)), output)
