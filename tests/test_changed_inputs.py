@@ -140,3 +140,12 @@ def test_event_stream_computes_its_result_once_for_many_files(spark, small_dir,
     assert len(results) == 1
     want = Q.signals_per_company_config(spark, small_dir).toPandas()
     assert compare(got[want.columns], want, rel=1e-9, abs_=1e-9) == []
+
+
+def test_invoice_stream_computes_its_result_once_for_many_files(spark, small_dir, tmp_path, monkeypatch):
+    source = _in_files(spark, f"{small_dir}/invoice_lines.parquet", str(tmp_path / "lines"), 3)
+    results = _count_results(monkeypatch)
+    got = streams.invoice_stream_financials(spark, source, str(tmp_path / "state")).toPandas()
+    assert len(results) == 1
+    want = Q.weekly_financials(spark, small_dir).toPandas()
+    assert compare(got[want.columns], want) == []
