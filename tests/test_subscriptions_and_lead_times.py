@@ -50,6 +50,17 @@ def test_recurring_revenue_equals_a_count_of_each_week(spark):
     assert subscription_financials(table.limit(0)).count() == 0
 
 
+def test_long_subscriptions_are_not_spread_over_their_weeks(spark):
+    """Only the grid of companies and weeks has a row for each week; a subscription has a few in all."""
+    weeks = 300
+    rows = [("c", 1, 5.0, MONDAY, None), ("c", 2, 7.0, MONDAY + timedelta(21), MONDAY + timedelta(7 * 200)), ("c", 3, 1.0, MONDAY + timedelta(7 * (weeks - 1)), None)]
+    result = subscription_financials(spark.createDataFrame(rows, SUBSCRIPTIONS))
+    top = [round(r.top_customer_concentration * r.mrr, 9) for r in result.orderBy("week_start").collect()]
+    assert top == [5.0] * 3 + [7.0] * 197 + [5.0] * 100
+    generated = [line for line in result._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in line]
+    assert sum("sequence(" in line for line in generated) == 1
+
+
 def lead_times(spark, rows):
     panel = spark.createDataFrame(rows, "company_id string, week_start date, s double, still double, mrr_change_pct double")
     return {(r.signal, r.lead_weeks): (r.pair_count, r.correlation) for r in signal_lead_times(panel, ("s", "still"), 3).collect()}

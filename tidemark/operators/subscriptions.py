@@ -34,23 +34,38 @@ def subscription_financials(subscriptions: DataFrame) -> DataFrame:
     weekly = weekly.groupBy(*customer, "week_start").agg(F.sum("subscriptions").alias("subscriptions"), F.sum("cents").alias("cents"), F.count_if(F.col("subscriptions") < 0).alias("cancelled"))
     weekly = cut_lineage(weekly)
 
-    # What a customer pays stays the same until their next change.
-    last = weekly.select(F.max("week_start")).scalar()
+    # What a customer pays stays the same until their next change. Sums over customers need only the
+    # changes. The largest payment needs every week of such a stretch: it is covered by the one or two
+    # spans of 2^k weeks, k as large as possible, that start with it and end with it.
+    first, last = weekly.agg(F.min("week_start"), F.max("week_start")).first()
+    sizes = range(((last - first).days // 7 + 1).bit_length() if first else 1)
     order = Window.partitionBy(*customer).orderBy("week_start")
-    until = F.coalesce(F.date_sub(F.lead("week_start").over(order), 7), last)
-    steps = weekly.select(*customer, "week_start", "cancelled", F.sum("subscriptions").over(order).alias("active"), F.sum("cents").over(order).alias("cents"), until.alias("until"))
-    weeks = F.when(F.col("active") > 0, F.sequence("week_start", "until", F.expr("INTERVAL 7 DAYS"))).otherwise(F.array("week_start"))
-    sums = steps.select("company_id", "active", "cents", "cancelled", F.posexplode(weeks).alias("later", "week_start")).groupBy("company_id", "week_start").agg(
-        F.sum("active").alias("active_subscriptions"),
-        F.sum(F.when(F.col("later") == 0, F.col("cancelled"))).alias("cancelled_subscriptions"),
-        F.count_if(F.col("active") > 0).alias("active_customers"),
-        F.sum("cents").alias("cents"),
-        F.max("cents").alias("top_cents"),
+    active, paid = F.sum("subscriptions").over(order), F.sum("cents").over(order)
+    until = F.coalesce(F.date_sub(F.lead("week_start").over(order), 7), F.lit(last))
+    steps = weekly.select("company_id", "week_start", "subscriptions", "cents", "cancelled", active.alias("active"), paid.alias("paid"), until.alias("until"))
+    weeks = F.when(F.col("active") > 0, F.datediff("until", "week_start") / 7 + 1).otherwise(1).cast("long")
+    steps = steps.withColumn("k", F.length(F.bin(weeks)) - 1).withColumn("latest", F.date_sub("until", F.expr("(shiftleft(1, k) - 1) * 7")))
+    starts = F.when((F.col("active") > 0) & (F.col("latest") > F.col("week_start")), F.array("week_start", "latest")).otherwise(F.array("week_start"))
+    customers = (F.col("active") > 0).cast("long") - (F.col("active") > F.col("subscriptions")).cast("long")
+    counted = {"subscriptions": F.col("subscriptions"), "cents": F.col("cents"), "cancelled": F.col("cancelled"), "customers": customers}
+    spans = steps.select("company_id", "k", "paid", *[c.alias(name) for name, c in counted.items()], F.posexplode(starts).alias("second", "week_start"))
+    sums = spans.groupBy("company_id", "week_start").agg(
+        *[F.sum(F.when(F.col("second") == 0, F.col(name))).alias(name) for name in counted],
+        *[F.max(F.when(F.col("k") == k, F.col("paid"))).alias(f"top_{k}") for k in sizes],
     )
 
-    counts = ["active_subscriptions", "cancelled_subscriptions", "active_customers"]
     grid = dense_grid(weekly.select("company_id").distinct(), weekly)
-    filled = grid.join(sums, ["company_id", "week_start"], "left").fillna(0, [*counts, "cents", "top_cents"]).withColumn("mrr", cents_to_amount("cents"))
+    filled = grid.join(sums, ["company_id", "week_start"], "left").fillna(0, [*counted, "top_0"])
+    filled = filled.withColumn("top_cents", F.col(f"top_{sizes[-1]}"))
+    for k in reversed(sizes[:-1]):  # a span of 2^(k+1) weeks is two of 2^k
+        filled = filled.withColumn("top_cents", F.greatest(f"top_{k}", "top_cents", F.lag("top_cents", 2**k).over(company_window())))
+
+    def so_far(name: str):
+        return F.sum(name).over(company_window())
+
+    counts = ["active_subscriptions", "cancelled_subscriptions", "active_customers"]
+    filled = filled.select("company_id", "week_start", so_far("subscriptions").alias(counts[0]), F.col("cancelled").alias(counts[1]), so_far("customers").alias(counts[2]), so_far("cents").alias("cents"), "top_cents")
+    filled = filled.withColumn("mrr", cents_to_amount("cents"))
     return filled.select(
         "company_id",
         "week_start",
