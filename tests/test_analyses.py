@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from frames import compare
 from tidemark.operators import risk as R
+from tidemark.operators import sessions
 from tidemark.operators.backtest import walk_forward
 from tidemark.operators.drift import feature_drift
 from tidemark.operators.quantiles import medians, ranked_values
@@ -52,6 +53,14 @@ def test_sessions_end_after_more_than_half_an_hour(spark):
     assert [r.event_count for r in found if r.user_id == "U"] == [1]
 
 
+def test_more_events_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "EVENTS_PER_TASK", 10)
+    rows = [event(i, user=f"u{i % 40}", at=START + timedelta(hours=i)) for i in range(400)]
+    found = user_sessions(spark.createDataFrame(rows, EVENT_SCHEMA))
+    assert found.rdd.getNumPartitions() == 41
+    assert found.count() == 400
+
+
 def test_cohorts_keep_all_revenue(spark):
     rng = random.Random(5)
     lines = [(str(rng.randrange(30)), datetime(2023, rng.randrange(1, 13), 5), rng.choice([0, 100, 250])) for _ in range(200)]

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from tidemark.functions.expressions import cents_to_amount, week_start
 
 GAP_MINUTES = 30
+EVENTS_PER_TASK = 250_000  # on average; a task holds its events in memory to drop copies and to sort
 
 
 def user_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Sessions of each user of each company: events that follow one another by at most the gap.
 
-    One exchange by user serves the removal of repeated deliveries, the order and the sums.
+    One exchange by user serves the removal of repeated deliveries, the order and the sums. The number
+    of its tasks follows that of the events, so a task needs no more memory when there are more events.
     """
     user = ["company_id", "user_id"]
     usable = events.where("company_id is not null and user_id is not null and timestamp is not null")
-    once = usable.select(*user, "insert_id", "timestamp").repartition(*user).dropDuplicates([*user, "insert_id"])
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // EVENTS_PER_TASK + 1)
+    once = usable.select(*user, "insert_id", "timestamp").repartition(tasks, *user).dropDuplicates([*user, "insert_id"])
     order = Window.partitionBy(*user).orderBy("timestamp")
     before = F.lag("timestamp").over(order)
     begins = (before.isNull() | (F.col("timestamp") > before + F.make_dt_interval(mins=F.lit(gap_minutes)))).cast("int")
