@@ -86,6 +86,32 @@ def test_sums_of_many_batches_are_merged(spark, tmp_path, monkeypatch):
     assert sorted(rows) == sorted([("every", 28 + 10), ("every", 8), *((f"only {i}", 1) for i in range(9))])
 
 
+def test_sums_that_are_read_once_are_merged_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partial_state, "MERGED", 2)
+    merged = []
+
+    def merge(rows):
+        merged.append(rows.count())
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    source = str(tmp_path / "source")
+    for number in range(9):
+        spark.createDataFrame([("every", number), (f"only {number}", 1)], "key string, n long").coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema("key string, n long").option("maxFilesPerTrigger", 1).parquet(source)
+    args = stream, lambda batch: batch, merge, lambda sums: sums, str(tmp_path / "state")
+    for _ in range(2):  # the second run finds nothing new
+        rows = partial_state.run_partial_stream(spark, *args).collect()
+        assert sorted((r.key, r.n) for r in rows) == sorted([("every", 36), *((f"only {i}", 1) for i in range(9))])
+    assert merged == [18]
+
+    # Batches that are read one by one follow, with numbers after those of the stream.
+    sums = partial_state.StoredSums(spark, str(tmp_path / "state" / "sums"), merge)
+    for number in range(9, 17):
+        found = sums.add(number, spark.createDataFrame([("every", number)], "key string, n long"))
+        assert found.where("key = 'every'").agg(F.sum("n")).first()[0] == sum(range(number + 1))
+        assert found.count() <= 10 + 5
+
+
 def test_a_result_stays_while_another_folder_is_processed(spark, small_dir, growing_dir):
     held = Q.dataset_profile(spark, small_dir)
     before = held.collect()

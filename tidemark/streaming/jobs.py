@@ -49,7 +49,7 @@ def invoice_stream_financials(
         return FN.invoice_partials(FN.line_revenue(FN.clean_transactions(batch)))
 
     def from_partials(state: DataFrame) -> DataFrame:
-        stage = FN.FinancialStage(FN.combine_invoice_partials(state))
+        stage = FN.FinancialStage(state)
         return stage.weekly.select("company_id", "week_start", *FN.MEASURES)
 
     folder = stream_folder(state_root, "invoice_financials", _identity(spark, invoice_path))

@@ -9,6 +9,9 @@ The sums of ``MERGED`` batches are merged into one table, so are ``MERGED`` merg
 on. Reading all sums takes a number of tables that grows with the logarithm of the batches, and
 sums that many batches add to are read once.
 
+A run that reads the sums only at its end stores each batch as it is and merges all of them once,
+so every sum is moved once however many batches there are. Later runs start from that table.
+
 The result is computed from all sums and overwrites the output table, so weeks touched by late rows
 are restated. A continuous stream does so after every batch; a run that stops once it has read what
 is available does so once, at its end, since computing all weeks anew for each batch would make its
@@ -41,16 +44,31 @@ class StoredSums:
     def _table(self, batches: int, first: int) -> str:
         return f"{self.path}/{batches}/{first}"
 
+    def _files(self, path: str):
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _numbers(self, name: str) -> list[int]:
+        """The numbers that name complete tables in the folder ``name``."""
+        folder, files = self._files(f"{self.path}/{name}")
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        return [int(n) for n in names if n.isdigit()]
+
+    def _merged_until(self, end: int) -> int:
+        """One table holds all batches before this one, which is ``end`` at most; 0 without such a table."""
+        return max((n for n in self._numbers("all") if n <= end), default=0)
+
     def tables(self, end: int) -> list[str]:
         """The fewest tables that hold the sums of all batches before ``end``."""
+        start = self._merged_until(end)
         found = []
-        while end:
+        while end > start:
             batches = 1
-            while end % (batches * MERGED) == 0:
+            while end % (batches * MERGED) == 0 and end - batches * MERGED >= start:
                 batches *= MERGED
             end -= batches
             found.append(self._table(batches, end))
-        return found
+        return found + [f"{self.path}/all/{start}"] * (start > 0)
 
     def add(self, number: int, sums: DataFrame) -> DataFrame:
         """Store the sums of batch ``number`` and return those of all batches up to it.
@@ -58,24 +76,34 @@ class StoredSums:
         Earlier batches are complete by now, so full groups of them that end here are merged.
         """
         reader = self.spark.read.schema(sums.schema)
-        batches = MERGED
-        while number and number % batches == 0:
+        batches, start = MERGED, self._merged_until(number)
+        while number and number % batches == 0 and number - batches >= start:
             step = batches // MERGED
             parts = [self._table(step, first) for first in range(number - batches, number, step)]
             self.merge(reader.parquet(*parts)).write.mode("overwrite").parquet(self._table(batches, number - batches))
             batches *= MERGED
-        sums.write.mode("overwrite").parquet(self._table(1, number))
-        return self._up_to(number, sums.schema)
+        self.put(number, sums)
+        return reader.parquet(self._table(1, number), *self.tables(number))
 
-    def _up_to(self, number: int, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._table(1, number), *self.tables(number))
+    def put(self, number: int, sums: DataFrame) -> None:
+        """Store the sums of batch ``number`` without merging; ``merge_all`` has to follow."""
+        sums.write.mode("overwrite").parquet(self._table(1, number))
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The sums of all batches stored so far, also by earlier runs."""
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/1")
-        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        numbers = [int(f.getPath().getName()) for f in files.listStatus(folder)] if files.exists(folder) else []
-        return self._up_to(max(numbers), schema) if numbers else self.spark.createDataFrame([], schema)
+    def merge_all(self, schema: StructType) -> DataFrame:
+        """The merged sums of all batches stored so far, also by earlier runs; all must be complete."""
+        end = max(self._numbers("1"), default=-1) + 1
+        if not end:
+            return self.spark.createDataFrame([], schema)
+        table, reader = f"{self.path}/all/{end}", self.spark.read.schema(schema)
+        start = self._merged_until(end)
+        if start < end:
+            parts = [f"{self.path}/all/{start}"] * (start > 0) + [self._table(1, number) for number in range(start, end)]
+            # Under its own name only once it is complete.
+            self.merge(reader.parquet(*parts)).write.mode("overwrite").parquet(f"{table}.new")
+            new, files = self._files(f"{table}.new")
+            if not files.rename(new, self._files(table)[0]):
+                raise OSError(f"cannot rename {table}.new")
+        return reader.parquet(table)
 
 
 def stream_folder(root: str, name: str, source: str) -> str:
@@ -95,15 +123,18 @@ def run_partial_stream(
 ):
     """Runs the stream; with ``continuous`` False it processes what is available and stops.
 
-    Returns the streaming query handle when continuous, else a reader of the output table.
+    ``from_partials`` gets one row a key. Returns the streaming query handle when continuous, else a
+    reader of the output table.
     """
     state = StoredSums(spark, f"{folder}/sums", merge)
     output = f"{folder}/output"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = state.add(batch_id, to_partials(batch))
+        sums = to_partials(batch)
         if continuous:
-            io.write_table(from_partials(sums), output)
+            io.write_table(from_partials(merge(state.add(batch_id, sums))), output)
+        else:
+            state.put(batch_id, sums)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress")
     if continuous:
@@ -111,4 +142,4 @@ def run_partial_stream(
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     # Also without new batches: an earlier run may have ended before it wrote its result.
-    return io.write_table(from_partials(state.read(to_partials(source).schema)), output)
+    return io.write_table(from_partials(state.merge_all(to_partials(source).schema)), output)
