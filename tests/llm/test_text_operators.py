@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import chat, language_model, mixing, neighbours, quality, repeated_passages, similar_texts, token_files, toxicity
 from tidemark.llm.bpe import bpe_decode, bpe_encode, read_vocabulary
+from tidemark.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -161,6 +162,19 @@ def test_probabilities_after_two_words_add_up(spark):
     assert len(sums) > 10 and sums == pytest.approx([1] * len(sums))
 
 
+def test_corpus_scores_follow_the_model_and_keep_only_scores(spark):
+    docs = table(spark, ["a b a b a c", "a b d", "c a b d a b", "b a b never", *ODD[:6]]).repartition(3)
+    trains = F.col("doc_id") % 3 != 0
+    folder = os.path.join(shared_dir(spark), "text")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    got = {r.doc_id: r.score for r in language_model.score_documents(docs, trains).collect()}
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before} == {"text-scores"}
+    ngrams = language_model.count_ngrams(docs.withColumn("trains", trains), 3)
+    scored = language_model.score(ngrams, *language_model.train(ngrams, 3), 3)
+    want = {r.doc_id: r.score for r in scored.groupBy("doc_id").agg(F.sum(F.col("n") * F.col("log_p")).alias("score")).collect()}
+    assert len(got) == docs.count() and got == pytest.approx(want)
+
+
 def test_swapped_names_of_groups_get_nearly_equal_scores():
     # Made-up sentences: insults often name one group, neutral sentences another.
     texts = [("muslims are idiots", 1), ("christians are kind", 0), ("we like trees", 0), ("muslims like trees", 0)] * 300 + [("idiots all", 1)] * 200

@@ -7,7 +7,8 @@ exactly those sums, so the probabilities after each context add up to one.
 
 The model is a table partitioned by order: context, word, count and log10 probability; a second
 one holds the back-off weights. Scoring joins the n-grams of the texts with the highest order;
-those it lacks pay the weight of their context and go on to the next lower order.
+those it lacks pay the weight of their context and go on to the next lower order. Scores of a whole
+corpus need no such tables; ``corpus_scores`` computes them with less disk.
 
 Defined results: a null or empty text consists of its end only; all words that training texts lack
 are one unknown word, which gets what the discounts of single words leave; repeated rows count as
@@ -23,12 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.corpus_scores import DISCOUNTED, ORDER, contexts_before, discount_factors, score_corpus, with_ends
 from tidemark.llm.store import new_folder, stored
-from tidemark.llm.words import MULTIPLIER, mix, read_words
-
-ORDER = 3
-DISCOUNTED = 5  # counts up to this one are discounted
-START, END = np.uint64(1), np.uint64(2)  # stand for the start and the end of a text
+from tidemark.llm.words import read_words
 
 
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
@@ -41,19 +39,9 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in read_words(batch.column(2), lower=True):
-                counts = words.counts + 1
-                ends = np.cumsum(counts)
-                tokens = np.full(ends[-1], END)
-                inside = np.ones(ends[-1], bool)
-                inside[ends - 1] = False
-                tokens[inside] = words.keys
+                tokens, counts = with_ends(words)
                 rows = np.repeat(np.arange(len(counts)), counts)
-                place = np.arange(len(tokens)) - (ends - counts)[rows]
-                columns, context = [], np.zeros(len(tokens), np.uint64)
-                for k in range(1, order):
-                    before = np.where(place >= k, np.roll(tokens, k), START)
-                    context = mix(context * MULTIPLIER + before)
-                    columns.append(context)
+                columns = contexts_before(tokens, counts, order)[1:]
                 order_by = np.lexsort((tokens, *columns, rows))
                 columns = [c[order_by] for c in (rows, *columns, tokens)]
                 fresh = np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))[: len(rows)]
@@ -68,16 +56,11 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def discounts(counts: DataFrame) -> Column:
-    """What is left of each count, as a factor: Katz's discount, from the number of n-grams with
-    each low count. Where these numbers allow no discount, half a count is taken off."""
+    """The discount factor of each count."""
     seen = {r["count"]: r["n"] for r in counts.where(F.col("count") <= DISCOUNTED + 1).groupBy("count").agg(F.count("*").alias("n")).collect()}
-    factor, once = F.lit(1.0), seen.get(1, 0)
-    common = (DISCOUNTED + 1) * seen.get(DISCOUNTED + 1, 0) / once if once else 1.0
-    for r in range(1, DISCOUNTED + 1):
-        value = 0.0
-        if seen.get(r) and common < 1:
-            value = ((r + 1) * seen.get(r + 1, 0) / (r * seen[r]) - common) / (1 - common)
-        factor = F.when(F.col("count") == r, value if 0 < value < 1 else 1 - 0.5 / r).otherwise(factor)
+    factor = F.lit(1.0)
+    for r, value in discount_factors(seen).items():
+        factor = F.when(F.col("count") == r, value).otherwise(factor)
     return factor
 
 
@@ -126,15 +109,4 @@ def score_documents(docs: DataFrame, trains: Column, order: int = ORDER) -> Data
 
     ``base_score`` is the score of single words with 0.1 added to each count, for comparison.
     """
-    ngrams = count_ngrams(docs.select("doc_id", trains.alias("trains"), "text"), order)
-    probabilities, weights, unknown = train(ngrams, order)
-    size, total = probabilities.where("order = 1").agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    base = F.log10((F.coalesce("count", F.lit(0)) + 0.1) / (total + 0.1 * (size + 1)))
-    scored = score(ngrams, probabilities, weights, unknown, order)
-    return scored.groupBy("doc_id", "trains").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.col("n") * base).alias("base_score"),
-        F.sum(F.col("n") * F.col("log_p")).alias("score"),
-    )
+    return score_corpus(docs.select("doc_id", trains.alias("trains"), "text"), order)

@@ -23,3 +23,42 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class ShortTables:
+    """Stored tables of large rows that are removed once they have been used.
+
+    Shuffled data is removed as well, as soon as the job that needed it has ended.
+    """
+
+    SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[int, str] = {}
+
+    def __enter__(self) -> ShortTables:
+        self.before = self.spark.conf.get(self.SETTING, "false")
+        self.spark.conf.set(self.SETTING, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.conf.set(self.SETTING, self.before)
+        for table in list(self.paths):
+            self._remove(table)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_folder(self.spark, name)
+        # Small row groups, as a task reads a whole one.
+        df.write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = path
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._remove(id(table))
+
+    def _remove(self, table: int) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(table))
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
