@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import chat, language_model, mixing, neighbours, quality, repeated_passages, similar_texts, token_files, toxicity
 from tidemark.llm.bpe import bpe_decode, bpe_encode, read_vocabulary
+from tidemark.llm.store import ShortTables
 from tidemark.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -175,6 +178,22 @@ def test_corpus_scores_follow_the_model_and_keep_only_scores(spark):
     assert len(got) == docs.count() and got == pytest.approx(want)
 
 
+def test_scoring_a_corpus_stores_each_word_only_a_few_times(spark, monkeypatch):
+    rng = random.Random(8)  # made-up words
+    docs = table(spark, [" ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(400)) for _ in range(1000)])
+    store, sizes = ShortTables.store, []
+
+    def measured(self, *args):
+        found = store(self, *args)
+        sizes.append(sum(os.path.getsize(unquote(urlparse(f).path)) for f in found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(ShortTables, "store", measured)
+    rows = language_model.score_documents(docs, F.col("doc_id") % 10 != 0).collect()
+    assert [r.n_tokens for r in rows] == [401] * 1000
+    assert sum(sizes) < 15 * 401 * 1000
+
+
 def test_swapped_names_of_groups_get_nearly_equal_scores():
     # Made-up sentences: insults often name one group, neutral sentences another.
     texts = [("muslims are idiots", 1), ("christians are kind", 0), ("we like trees", 0), ("muslims like trees", 0)] * 300 + [("idiots all", 1)] * 200

@@ -47,10 +47,12 @@ class ShortTables:
         for table in list(self.paths):
             self._remove(table)
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """Write ``df``, with ``by`` in a folder for each value of this column."""
         path = new_folder(self.spark, name)
         # Small row groups, as a task reads a whole one.
-        df.write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path)
+        writer = df.write.option("compression", "zstd").option("parquet.block.size", 16 << 20)
+        (writer.partitionBy(by) if by else writer).parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = path
         return table
@@ -59,6 +61,13 @@ class ShortTables:
         for table in tables:
             self._remove(id(table))
 
+    def remove_part(self, table: DataFrame, part: str) -> None:
+        """Remove one folder of a table that is no longer read as a whole."""
+        self._delete(f"{self.paths[id(table)]}/{part}")
+
     def _remove(self, table: int) -> None:
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(table))
+        self._delete(self.paths.pop(table))
+
+    def _delete(self, path: str) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
